@@ -1,0 +1,28 @@
+"""Join helpers that only broadcast what has been measured."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast by ``join_small``; beyond it a shuffle join is used.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join, broadcasting ``small`` only when it is proven to be small.
+
+    ``small`` should be materialised (checkpointed or cached) so that counting
+    it is cheap; when it holds more than ``max_rows`` rows the join falls
+    back to Spark's own choice, a shuffle join for large inputs.
+    """
+    n = small.count()
+    if n <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
