@@ -27,6 +27,8 @@ NUM_TREES = 300
 MAX_DEPTH = 10
 SEED = 42
 MAX_BINS = 32
+# Memory for split statistics per pass: more nodes per pass, fewer passes.
+MAX_MEMORY_MB = 1024
 LABEL = "revenue"
 PREDICTION = "predicted_revenue"
 VECTOR = "features_vector"
@@ -65,6 +67,9 @@ def forest_pipeline(features: list[str], settings: ForestSettings | None = None)
         seed=s.seed,
         featureSubsetStrategy="all",
         maxBins=s.max_bins,
+        maxMemoryInMB=MAX_MEMORY_MB,
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
     return Pipeline(stages=[assembler, forest])
 
@@ -84,13 +89,25 @@ def train(
     """Split complete rows by time, fit the forest on the earliest part."""
     rows = modelling_rows(panel, features)
     split = split_rows(rows).checkpoint()
-    train_rows = split.where(~F.col("is_test"))
+    train_rows = training_layout(split.where(~F.col("is_test")))
     test_rows = split.where(F.col("is_test"))
     model = forest_pipeline(features, settings).fit(train_rows)
     predictions = score(model, test_rows)
     return TrainingRun(model, list(features), split, train_rows, test_rows, predictions)
 
 
+def training_layout(rows: DataFrame) -> DataFrame:
+    """Spread training rows over a fixed number of partitions in a fixed order.
+
+    Small inputs are otherwise coalesced into a single partition, which trains
+    on one core; a fixed hash layout and order also make the bootstrap samples,
+    and so the fitted forest, repeatable for a given input.
+    """
+    spark = rows.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, 1)
+    return rows.repartition(n, "venue_id", "date").sortWithinPartitions("venue_id", "date")
+
+
 def train_leak_free(panel: DataFrame, settings: ForestSettings | None = None) -> TrainingRun:
     """Train without inputs that contain the scored week's own revenue."""
     return train(panel, LEAK_FREE_FEATURE_COLUMNS, settings)

@@ -262,7 +262,7 @@ def latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.latest_state(load_panel(spark, tables_dir))
 
 
-_LATEST_STATE_BODY = """
+LATEST_STATE_BODY = """
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY venue_id ORDER BY date DESC) AS rn,
          count(*) OVER (PARTITION BY venue_id) AS n_rows
@@ -279,7 +279,7 @@ latest AS (
   FROM ranked GROUP BY venue_id
 )"""
 
-LATEST_STATE_SQL = f"""WITH {CURATED_PANEL_CTE}, {_LATEST_STATE_BODY}
+LATEST_STATE_SQL = f"""WITH {CURATED_PANEL_CTE}, {LATEST_STATE_BODY}
 SELECT * FROM latest"""
 
 
@@ -287,7 +287,7 @@ def next_week_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.next_week_inputs(state.latest_state(load_panel(spark, tables_dir)))
 
 
-NEXT_WEEK_INPUTS_SQL = f"""WITH {CURATED_PANEL_CTE}, {_LATEST_STATE_BODY},
+NEXT_WEEK_INPUTS_SQL = f"""WITH {CURATED_PANEL_CTE}, {LATEST_STATE_BODY},
 n AS (SELECT *, CAST(last_date + INTERVAL 7 DAY AS DATE) AS d FROM latest)
 SELECT venue_id, d AS date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
        CAST(weekofyear(d) AS INTEGER) AS week_of_year, 0.5::DOUBLE AS weather_score,
