@@ -333,3 +333,32 @@ g AS (SELECT venue_id, staff_hours - round_even(hrs * 10, 0) / 10 AS gap FROM h)
 SELECT venue_id, count(gap) AS n_weeks, avg(gap) AS avg_gap, min(gap) AS min_gap,
        max(gap) AS max_gap
 FROM g GROUP BY venue_id"""
+
+
+NAIVE_RECURSIVE_FORECAST_SQL = f"""WITH RECURSIVE {CURATED_PANEL_CTE}, {LATEST_STATE_BODY},
+roll(venue_id, step, d, last, buf, oh, sh, p) AS (
+  SELECT venue_id, 0, last_date, last_revenue, last_four_revenues, last_opening_hours,
+         last_staff_hours, CAST(NULL AS DOUBLE)
+  FROM latest
+  UNION ALL
+  SELECT venue_id, step + 1, CAST(d + INTERVAL 7 DAY AS DATE), nxt,
+         CASE WHEN len(buf) >= 4 THEN list_append(buf[2:], nxt) ELSE list_append(buf, nxt) END,
+         oh, sh, nxt
+  FROM (SELECT *, 0.5::DOUBLE * last + 0.5::DOUBLE * (list_sum(buf) / len(buf)) AS nxt
+        FROM roll WHERE step < 12) s
+),
+emitted AS (
+  SELECT venue_id, d AS date, CAST(printf('%.2f', p) AS DOUBLE) AS predicted_revenue, oh, sh
+  FROM roll WHERE step > 0
+),
+h AS (
+  SELECT *, CASE WHEN predicted_revenue / 500.0 < 20 THEN 20.0::DOUBLE
+                 ELSE predicted_revenue / 500.0 END AS hrs
+  FROM emitted
+)
+SELECT date, venue_id, predicted_revenue, 0.5::DOUBLE AS weather_score, 0 AS local_event,
+       0 AS promotion, oh AS opening_hours, sh AS staff_hours,
+       round_even(hrs * 10, 0) / 10 AS suggested_staff_hours_centre,
+       round_even((hrs * 0.9::DOUBLE) * 10, 0) / 10 AS suggested_staff_hours_min,
+       round_even((hrs * 1.1::DOUBLE) * 10, 0) / 10 AS suggested_staff_hours_max
+FROM h"""

@@ -15,11 +15,31 @@ from pyspark.sql import SparkSession
 STORE_DIR_CONF = "spark.panelcast.store.dir"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has somewhere to write.
+
+    A folder the cluster names in ``spark.checkpoint.dir`` is always used
+    as it is. Only when none is named does this set one, under the session's
+    warehouse folder, which a cluster keeps on shared storage.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/_panelcast_checkpoints"
+    spark.sparkContext.setCheckpointDir(path)
+    return spark.sparkContext.getCheckpointDir() or path
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, or raise when none is set."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path:
+        path = ensure_checkpoint_dir(spark)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.session import ensure_checkpoint_dir
 from panelcast.sources import schemas
 
 
@@ -27,7 +28,12 @@ def _describe(schema: T.StructType) -> list[tuple[str, str]]:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema``, failing on any mismatch."""
+    """Read Parquet at ``path`` with ``schema``, failing on any mismatch.
+
+    Jobs over delivered tables cut lineage with checkpoints, so the session's
+    checkpoint folder is made sure of here.
+    """
+    ensure_checkpoint_dir(spark)
     stored = spark.read.parquet(path).schema
     if _describe(stored) != _describe(schema):
         raise SchemaMismatchError(
@@ -77,6 +83,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` as Parquet at ``path`` and return the rows written.
+
+    The count is observed during the write, not by a second pass.
+    """
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(obs.get["rows"])
+
+
 def write_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as CSV with a header, replacing older files.
 
