@@ -16,7 +16,7 @@ from panelcast.operators.split import split_rows
 
 def baseline_holdout_accuracy(complete: DataFrame) -> DataFrame:
     """n_train, n_test and the baseline's error on the held-out rows."""
-    parts = split_rows(complete).checkpoint()
+    parts = split_rows(complete)
     counts = parts.agg(
         F.count(F.when(~F.col("is_test"), 1)).alias("n_train"),
         F.count(F.when(F.col("is_test"), 1)).alias("n_test"),

@@ -88,7 +88,7 @@ def train(
 ) -> TrainingRun:
     """Split complete rows by time, fit the forest on the earliest part."""
     rows = modelling_rows(panel, features)
-    split = split_rows(rows).checkpoint()
+    split = split_rows(rows)
     train_rows = training_layout(split.where(~F.col("is_test")))
     test_rows = split.where(F.col("is_test"))
     model = forest_pipeline(features, settings).fit(train_rows)

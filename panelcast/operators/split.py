@@ -3,11 +3,13 @@
 Rows are ordered by date, then venue id. The first ``k = floor(f * n)`` rows
 train and the rest are held out, so the cut can pass through a date.
 
-Nothing is sorted globally. Rows are counted per date (one row per week after
-a partial aggregate), a running total over that calendar-sized table finds
-the cut, and only the rows of the one date that straddles it are ranked by
-venue id, with the distributed ``running_totals``. The split itself is then a
-broadcast join of the per-date verdicts plus one threshold venue id.
+Nothing is sorted globally. The complete rows are materialised once; rows are
+counted per date (one row per week after a partial aggregate), and a running
+total over that calendar-sized table finds the cut. Only on the single date
+that straddles it are venue ids ranked: the first test venue is picked by a
+bounded top-k when that date's row count is below a checked limit, and by the
+distributed ``running_totals`` beyond it. The split is then a broadcast join
+of the per-date verdicts plus one threshold venue id.
 """
 
 from __future__ import annotations
@@ -19,46 +21,59 @@ from panelcast.operators.ranking import running_totals
 from panelcast.operators.util import join_small
 
 TRAIN_FRACTION = 0.8
+# Largest number of rows on the cut date that one task may rank.
+SINGLE_TASK_RANK_ROWS = 2_000_000
 
 
-def split_rows(complete: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Return ``complete`` with a boolean ``is_test`` column."""
+def _date_verdicts(complete: DataFrame, train_fraction: float) -> DataFrame:
     per_date = complete.groupBy("date").agg(F.count(F.lit(1)).alias("n_date"))
     # One row per week in the data: a calendar-sized table.
-    whole = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     everything = Window.orderBy("date").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
     dated = per_date.select(
         "date",
         "n_date",
-        F.sum("n_date").over(whole).alias("cum_incl"),
+        F.sum("n_date").over(upto).alias("cum_incl"),
         F.sum("n_date").over(everything).alias("n_total"),
     )
     k = F.floor(F.lit(float(train_fraction)) * F.col("n_total"))
-    verdicts = dated.select(
+    before = F.col("cum_incl") - F.col("n_date")
+    return dated.select(
         "date",
+        "n_date",
         F.when(F.col("cum_incl") <= k, F.lit("train"))
-        .when(F.col("cum_incl") - F.col("n_date") >= k, F.lit("test"))
+        .when(before >= k, F.lit("test"))
         .otherwise(F.lit("cut"))
         .alias("part"),
-        (k - (F.col("cum_incl") - F.col("n_date"))).cast("long").alias("n_train_on_date"),
+        (k - before).cast("long").alias("n_train_on_date"),
     ).checkpoint()
 
-    cut = verdicts.where(F.col("part") == "cut").select("date", "n_train_on_date")
-    # At most one date straddles the cut: a one-row broadcast.
-    cut_rows = complete.join(F.broadcast(cut), "date").select("venue_id", "n_train_on_date")
-    ranked = running_totals(cut_rows, ["venue_id"])
-    threshold = ranked.where(F.col("cum_before") >= F.col("n_train_on_date")).agg(
-        F.min("venue_id").alias("first_test_venue")
-    )
 
-    labelled = join_small(complete, verdicts.select("date", "part"), "date")
-    labelled = labelled.crossJoin(F.broadcast(threshold))
-    is_test = (F.col("part") == "test") | (
-        (F.col("part") == "cut") & (F.col("venue_id") >= F.col("first_test_venue"))
-    )
-    return labelled.withColumn("is_test", is_test).drop("part", "first_test_venue")
+def _first_test_venue(rows_on_date: DataFrame, n_train: int, n_rows: int) -> str:
+    """The venue id at 0-based position ``n_train`` in venue-id order."""
+    ids = rows_on_date.select("venue_id")
+    if n_rows <= SINGLE_TASK_RANK_ROWS:
+        pick = ids.orderBy("venue_id").offset(n_train).limit(1).collect()
+    else:
+        ranked = running_totals(ids, ["venue_id"])
+        pick = ranked.where(F.col("cum_before") == n_train).select("venue_id").collect()
+    return pick[0]["venue_id"]
+
+
+def split_rows(complete: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
+    """Return ``complete`` with a boolean ``is_test`` column."""
+    rows = complete.checkpoint()
+    verdicts = _date_verdicts(rows, train_fraction)
+    cut = verdicts.where(F.col("part") == "cut").collect()  # at most one row
+    labelled = join_small(rows, verdicts.select("date", "part"), "date")
+    is_test = F.col("part") == "test"
+    if cut:
+        day, n_train, n_rows = cut[0]["date"], cut[0]["n_train_on_date"], cut[0]["n_date"]
+        first_test = _first_test_venue(rows.where(F.col("date") == F.lit(day)), n_train, n_rows)
+        is_test = is_test | ((F.col("part") == "cut") & (F.col("venue_id") >= F.lit(first_test)))
+    return labelled.withColumn("is_test", is_test).drop("part")
 
 
 def chronological_split(complete: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:

@@ -239,3 +239,25 @@ def test_example_venue_and_drilldowns(spark):
     assert drill[0].abs_pct_error is None and drill[1].staff_gap == 5.0
     ape = {r.score_id: r.abs_pct_error for r in ev.with_abs_pct_error(scored).collect()}
     assert ape[2] == pytest.approx(1e6)
+
+
+def test_split_distributed_ranking_matches_single_task(spark, data_root, monkeypatch):
+    from panelcast.plans.panel_reports import load_panel
+
+    complete = feat.drop_incomplete(feat.panel_features(load_panel(spark, f"{data_root}/sf0.001")))
+    single = sorted(tuple(r) for r in split.chronological_split(complete).collect())
+    monkeypatch.setattr(split, "SINGLE_TASK_RANK_ROWS", 0)
+    spread = sorted(tuple(r) for r in split.chronological_split(complete).collect())
+    assert single == spread
+
+
+def test_running_totals_positions(spark):
+    from panelcast.operators.ranking import running_totals
+
+    df = spark.createDataFrame([(f"v{i:04d}", i % 3) for i in range(500)], "k string, w long")
+    rows = running_totals(df, ["k"], "w", partitions=7).orderBy("k").collect()
+    total = 0
+    for r in rows:
+        assert r.cum_before == total
+        total += r.w
+        assert r.cum_incl == total
