@@ -1,0 +1,188 @@
+"""Whole-horizon forest forecasts in one pass over the venue states.
+
+Scoring one forecast week with ``PipelineModel.transform`` ships the whole
+forest to the executors again, so a 12-week recursion pays that cost twelve
+times and runs twelve jobs. Here the fitted forest's nodes, read from the
+model's saved data, are broadcast once as flat arrays, and each partition of
+venue states walks all horizon weeks with vectorised NumPy: every tree is
+descended for a whole batch of venues at once, level by level.
+
+Predictions are the mean of the trees' leaf values, summed in tree order and
+divided by the number of trees, with ``x <= threshold`` going left, as MLlib
+scores; a NaN input goes right. The result equals the step-by-step
+``transform`` bit for bit (the tests check it).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelcast.operators.forecast import FUTURE_EVENT, FUTURE_PROMOTION, FUTURE_WEATHER, HISTORY
+from panelcast.operators.forecast import _emit
+from panelcast.sources.schemas import FEATURE_COLUMNS
+
+
+@dataclass
+class ForestArrays:
+    """A fitted regression forest as flat node arrays."""
+
+    feature: np.ndarray  # split input per node; -1 on leaves
+    threshold: np.ndarray  # go left when input <= threshold
+    left: np.ndarray  # index of the left child (global)
+    right: np.ndarray  # index of the right child (global)
+    value: np.ndarray  # node prediction
+    roots: np.ndarray  # index of each tree's root, in tree order
+    max_depth: int
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        n = x.shape[0]
+        rows = np.arange(n)
+        total = np.zeros(n)
+        for root in self.roots:
+            idx = np.full(n, root, dtype=np.int64)
+            for _ in range(self.max_depth + 1):
+                feat = self.feature[idx]
+                internal = feat >= 0
+                if not internal.any():
+                    break
+                values = x[rows, np.where(internal, feat, 0)]
+                go_left = values <= self.threshold[idx]
+                step = np.where(go_left, self.left[idx], self.right[idx])
+                idx = np.where(internal, step, idx)
+            total = total + self.value[idx]
+        return total / len(self.roots)
+
+
+def load_forest_arrays(spark: SparkSession, forest_dir: str) -> ForestArrays:
+    """Read a saved MLlib regression forest's node data into arrays.
+
+    ``forest_dir`` is the forest's own folder (a glob is allowed, such as
+    ``<pipeline>/stages/*Forest*``).
+
+    The node table has one row per tree node (at most trees x 2^(depth+1)),
+    the same data the fitted model already holds on the driver.
+    """
+    nodes = spark.read.parquet(f"{forest_dir}/data").select(
+        "treeID",
+        F.col("nodeData.id").alias("id"),
+        F.col("nodeData.prediction").alias("prediction"),
+        F.col("nodeData.leftChild").alias("left"),
+        F.col("nodeData.rightChild").alias("right"),
+        F.col("nodeData.split.featureIndex").alias("feature"),
+        F.col("nodeData.split.numCategories").alias("categories"),
+        F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("threshold"),
+    )
+    pdf = nodes.toPandas().sort_values(["treeID", "id"]).reset_index(drop=True)
+    internal = pdf["left"].to_numpy() >= 0
+    if (pdf.loc[internal, "categories"] != -1).any():
+        raise ValueError("categorical splits are not supported by the array walk")
+    key = pd.Index(pdf["treeID"].astype("int64") * (1 << 32) + pdf["id"].astype("int64"))
+    tree = pdf["treeID"].astype("int64").to_numpy()
+
+    def child(col: str) -> np.ndarray:
+        ids = pdf[col].astype("int64").to_numpy()
+        pos = key.get_indexer(tree * (1 << 32) + np.where(ids >= 0, ids, 0))
+        return np.where(ids >= 0, pos, -1)
+
+    roots = key.get_indexer(np.unique(tree) * (1 << 32))
+    return ForestArrays(
+        feature=np.where(internal, pdf["feature"].astype("int64").to_numpy(), -1),
+        threshold=pdf["threshold"].fillna(0.0).astype("float64").to_numpy(),
+        left=child("left"),
+        right=child("right"),
+        value=pdf["prediction"].astype("float64").to_numpy(),
+        roots=roots.astype(np.int64),
+        # An upper bound only: the walk stops once every row sits on a leaf.
+        max_depth=len(pdf),
+    )
+
+
+def _sequential_mean(buf: np.ndarray, lens: np.ndarray) -> np.ndarray:
+    total = np.zeros(buf.shape[0])
+    for j in range(buf.shape[1]):
+        total = np.where(j < lens, total + np.nan_to_num(buf[:, j]), total)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        return np.where(lens > 0, total / lens, np.nan)
+
+
+def _walk(batches: Iterator[pd.DataFrame], forest, horizon: int) -> Iterator[pd.DataFrame]:
+    arrays: ForestArrays = forest.value
+    for pdf in batches:
+        n = len(pdf)
+        if n == 0:
+            continue
+        last_date = pd.to_datetime(pdf["last_date"]).to_numpy()
+        last = pdf["last_revenue"].astype("float64").to_numpy()
+        oh = pdf["last_opening_hours"].astype("float64").to_numpy()
+        sh = pdf["last_staff_hours"].astype("float64").to_numpy()
+        buf = np.full((n, HISTORY), np.nan)
+        lens = np.zeros(n, dtype=np.int64)
+        for i, values in enumerate(pdf["last_four_revenues"]):
+            vals = [] if values is None else list(values)[-HISTORY:]
+            buf[i, : len(vals)] = vals
+            lens[i] = len(vals)
+        out = []
+        for step in range(1, horizon + 1):
+            dates = pd.DatetimeIndex(last_date + np.timedelta64(7 * step, "D"))
+            iso = dates.isocalendar()
+            features = {
+                "year": dates.year.to_numpy(float),
+                "month": dates.month.to_numpy(float),
+                "week_of_year": iso["week"].to_numpy(float),
+                "weather_score": np.full(n, FUTURE_WEATHER),
+                "local_event": np.full(n, float(FUTURE_EVENT)),
+                "promotion": np.full(n, float(FUTURE_PROMOTION)),
+                "opening_hours": oh,
+                "staff_hours": sh,
+                "revenue_lag_1": last,
+                "revenue_ma_4": _sequential_mean(buf, lens),
+            }
+            x = np.column_stack([features[c] for c in FEATURE_COLUMNS])
+            p = arrays.predict(x)
+            out.append(
+                pd.DataFrame(
+                    {
+                        "venue_id": pdf["venue_id"].to_numpy(),
+                        "date": dates.date,
+                        "predicted_revenue": p,
+                        "opening_hours": pd.array(
+                            np.where(np.isnan(oh), None, oh), dtype="Int32"
+                        ),
+                        "staff_hours": sh,
+                    }
+                )
+            )
+            full = lens >= HISTORY
+            shifted = np.concatenate([buf[:, 1:], p[:, None]], axis=1)
+            appended = buf.copy()
+            appended[np.arange(n), np.minimum(lens, HISTORY - 1)] = p
+            buf = np.where(full[:, None], shifted, appended)
+            lens = np.minimum(lens + 1, HISTORY)
+            last = p
+        yield pd.concat(out, ignore_index=True)
+
+
+def walked_forecast(state: DataFrame, arrays: ForestArrays, horizon: int) -> DataFrame:
+    """Forecast ``horizon`` weeks for every venue state with a broadcast forest."""
+    spark = state.sparkSession
+    forest = spark.sparkContext.broadcast(arrays)
+    columns = state.select(
+        "venue_id",
+        "last_date",
+        "last_revenue",
+        "last_opening_hours",
+        "last_staff_hours",
+        "last_four_revenues",
+    )
+    schema = (
+        "venue_id string, date date, predicted_revenue double, opening_hours int, "
+        "staff_hours double"
+    )
+    rows = columns.mapInPandas(lambda it: _walk(it, forest, horizon), schema)
+    return _emit(rows)

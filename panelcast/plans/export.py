@@ -15,9 +15,12 @@ from panelcast.operators import evaluation as ev
 from panelcast.operators import forecast as fc
 from panelcast.operators import model as mdl
 from panelcast.operators import profiling, reports
-from panelcast.operators.state import latest_state
 from panelcast.plans.ingest import apply_updates, ingest_feed, read_panel
-from panelcast.plans.modelling import model_path, train_and_evaluate_job
+from panelcast.plans.modelling import (
+    forecast_from_saved_model,
+    model_path,
+    train_and_evaluate_job,
+)
 from panelcast.plans.panel_sql import CURATED_PANEL_CTE
 from panelcast.plans.score_reports import FORECASTS_CTE, SCORED_WEEKS_CTE
 from panelcast.session import store_for
@@ -193,10 +196,9 @@ def refresh(
     timed("train_and_evaluate", fit)
 
     def forecast():
-        model = mdl.load_model(model_path(store))
-        start = latest_state(panel).checkpoint()
         return write_counted(
-            fc.recursive_forecast(start, mdl.forest_scorer(model), horizon), f"{store}/forecasts"
+            forecast_from_saved_model(spark, panel, model_path(store), horizon),
+            f"{store}/forecasts",
         )
 
     timed("forecast_and_staff", forecast)
