@@ -7,6 +7,10 @@ order, so late files neither get dropped by a time window nor overwrite newer
 rows. Withdrawn weeks stay in the stored state as tombstones, which keeps
 that true across batches.
 
+The stored panel and state are split into venue buckets, and a batch reads
+and replaces only the buckets its updates touch, so a small batch costs a
+small rewrite however large the panel is.
+
 Restarts are safe: the stream's checkpoint records which files each batch
 read and whether it committed, and a batch that is run again after a failure
 is harmless because the merge is idempotent. Rejected updates of a batch are
@@ -22,14 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.operators import upsert
+from panelcast.operators import ingest, upsert
 from panelcast.operators.state import latest_state
 from panelcast.plans.ingest import (
     MERGED_PANEL_CTE,
     UPSERT_PANEL_UPDATES_SQL,
-    check_unique_venue_weeks,
+    bucket_of,
     ingest_feed,
-    panel_path,
+    merge_into_store,
+    panel_buckets,
     read_panel,
     read_panel_state,
 )
@@ -43,34 +48,56 @@ def state_path(store: str) -> str:
     return f"{store}/latest_state"
 
 
+def read_state(spark: SparkSession, store: str) -> DataFrame:
+    """The stored forecast starting state, one row per venue."""
+    return spark.read.parquet(state_path(store)).drop("bucket")
+
+
 def stream_quarantine_path(store: str) -> str:
     return f"{store}/update_quarantine_stream"
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> DataFrame:
-    """Merge one micro-batch into the stored panel; return its accepted candidates."""
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> list[int]:
+    """Merge one micro-batch into the stored panel; return the touched buckets."""
     batch = batch.persist()
     try:
-        accepted = upsert.accepted_update_candidates(batch)
-        merged = upsert.merge_updates(read_panel_state(spark, store), batch).checkpoint()
-        write_table(merged, panel_path(store))
+        touched = merge_into_store(spark, batch, store)
         write_table(
             upsert.update_quarantine(batch),
             f"{stream_quarantine_path(store)}/batch_id={batch_id}",
         )
-        check_unique_venue_weeks(read_panel_state(spark, store))
-        touched = accepted.select("venue_id").distinct().checkpoint()
     finally:
         batch.unpersist()
     return touched
 
 
-def refresh_state(spark: SparkSession, touched: DataFrame, store: str) -> None:
-    """Recompute the forecast starting state of the venues a batch touched."""
-    panel = read_panel(spark, store)
-    fresh = latest_state(panel.join(touched, "venue_id", "left_semi"))
-    kept = spark.read.parquet(state_path(store)).join(touched, "venue_id", "left_anti")
-    write_table(kept.unionByName(fresh).checkpoint(), state_path(store))
+def refresh_state(spark: SparkSession, touched: list[int], store: str) -> None:
+    """Recompute the forecast starting state of the venues in touched buckets.
+
+    The state table is bucketed like the panel, so only the touched buckets
+    of both tables are read and only those state buckets are replaced.
+    """
+    if not touched:
+        return
+    n_buckets = panel_buckets(spark, store)
+    panel = ingest.panel_from_state(read_panel_state(spark, store, touched))
+    fresh = latest_state(panel).withColumn("bucket", bucket_of(n_buckets)).checkpoint()
+    present = {r["bucket"] for r in fresh.select("bucket").distinct().collect()}
+    if set(touched) <= present:
+        _write_state(fresh, store, n_buckets, dynamic=True)
+        return
+    # A touched bucket lost all its venues: dynamic overwrite would leave its
+    # old rows, so the state is rewritten whole from untouched buckets plus
+    # the fresh rows.
+    kept = spark.read.parquet(state_path(store)).where(~F.col("bucket").isin(touched))
+    _write_state(kept.unionByName(fresh).checkpoint(), store, n_buckets, dynamic=False)
+
+
+def _write_state(rows: DataFrame, store: str, n_buckets: int, dynamic: bool) -> None:
+    writer = rows.repartition(n_buckets, "bucket").write.mode("overwrite").partitionBy("bucket")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(state_path(store))
 
 
 def start_update_stream(
@@ -114,7 +141,9 @@ def initialise_store(spark: SparkSession, raw: DataFrame, store: str, keep_state
     """Curate the feed into the store, plus the starting state when asked."""
     ingest_feed(spark, raw, store)
     if keep_state:
-        write_table(latest_state(read_panel(spark, store)), state_path(store))
+        n_buckets = panel_buckets(spark, store)
+        start = latest_state(read_panel(spark, store)).withColumn("bucket", bucket_of(n_buckets))
+        _write_state(start, store, n_buckets, dynamic=False)
 
 
 def _run(spark: SparkSession, tables_dir: str, keep_state: bool) -> str:
@@ -137,7 +166,7 @@ def stream_panel_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the updates and keep each venue's starting state; return the state."""
     store = _run(spark, tables_dir, keep_state=True)
-    return spark.read.parquet(state_path(store)).select(
+    return read_state(spark, store).select(
         "venue_id",
         "last_date",
         "last_revenue",

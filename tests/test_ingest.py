@@ -125,3 +125,35 @@ def test_duplicate_check_fails_on_repeats(spark):
     df = spark.createDataFrame([("V1", "2024-01-07"), ("V1", "2024-01-07")], "venue_id string, date string")
     with pytest.raises(DuplicateVenueWeekError):
         check_unique_venue_weeks(df)
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch_dir):
+    import glob
+    import os
+
+    from panelcast.plans.ingest import panel_buckets, panel_path
+
+    store = f"{scratch_dir}/store"
+    ingest_feed(spark, feed_rows(spark, FEED), store)
+    before = {
+        d: sorted(os.listdir(d)) for d in glob.glob(f"{panel_path(store)}/bucket=*")
+    }
+    assert len(before) == 2 and panel_buckets(spark, store) > 2
+    one = update_rows(spark, [(20, "2024-01-14", "V1", 500.0, "2024-03-01T00:00:00", False)])
+    apply_updates(spark, one, store)
+    after = {d: sorted(os.listdir(d)) for d in glob.glob(f"{panel_path(store)}/bucket=*")}
+    changed = [d for d in before if before[d] != after[d]]
+    assert len(changed) == 1
+    merged = {(r.venue_id, r.date.isoformat()): r.revenue for r in read_panel(spark, store).collect()}
+    assert merged[("V1", "2024-01-14")] == 500.0 and merged[("V3", "2024-01-14")] == 0.0
+
+
+def test_state_forgets_a_fully_withdrawn_venue(spark, scratch_dir):
+    from panelcast.streaming.updates import initialise_store, merge_batch, read_state, refresh_state
+
+    store = f"{scratch_dir}/store"
+    initialise_store(spark, feed_rows(spark, FEED), store, keep_state=True)
+    assert {r.venue_id for r in read_state(spark, store).collect()} == {"V1", "V3"}
+    gone = update_rows(spark, [(21, "2024-01-14", "V3", None, "2024-03-01T00:00:00", True)])
+    refresh_state(spark, merge_batch(spark, gone, 0, store), store)
+    assert {r.venue_id for r in read_state(spark, store).collect()} == {"V1"}
