@@ -84,17 +84,17 @@ def refresh_state(spark: SparkSession, touched: list[int], store: str) -> None:
     fresh = latest_state(panel).withColumn("bucket", bucket_of(n_buckets)).checkpoint()
     present = {r["bucket"] for r in fresh.select("bucket").distinct().collect()}
     if set(touched) <= present:
-        _write_state(fresh, store, n_buckets, dynamic=True)
+        _write_state(fresh, store, dynamic=True)
         return
     # A touched bucket lost all its venues: dynamic overwrite would leave its
     # old rows, so the state is rewritten whole from untouched buckets plus
     # the fresh rows.
     kept = spark.read.parquet(state_path(store)).where(~F.col("bucket").isin(touched))
-    _write_state(kept.unionByName(fresh).checkpoint(), store, n_buckets, dynamic=False)
+    _write_state(kept.unionByName(fresh).checkpoint(), store, dynamic=False)
 
 
-def _write_state(rows: DataFrame, store: str, n_buckets: int, dynamic: bool) -> None:
-    writer = rows.repartition(n_buckets, "bucket").write.mode("overwrite").partitionBy("bucket")
+def _write_state(rows: DataFrame, store: str, dynamic: bool) -> None:
+    writer = rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(state_path(store))
@@ -143,7 +143,7 @@ def initialise_store(spark: SparkSession, raw: DataFrame, store: str, keep_state
     if keep_state:
         n_buckets = panel_buckets(spark, store)
         start = latest_state(read_panel(spark, store)).withColumn("bucket", bucket_of(n_buckets))
-        _write_state(start, store, n_buckets, dynamic=False)
+        _write_state(start, store, dynamic=False)
 
 
 def _run(spark: SparkSession, tables_dir: str, keep_state: bool) -> str:
