@@ -23,7 +23,17 @@ MEASURE_COLUMNS = ["revenue", "staff_hours", "weather_score"]
 # Provenance kept beside each panel row so that later deliveries can be
 # ranked against it: the load time, whether it came from an update, the id of
 # the record (or update), and whether it withdraws the venue-week.
-STATE_COLUMNS = [*PANEL_COLUMNS, "loaded_at", "from_update", "source_id", "is_deleted"]
+PROVENANCE_COLUMNS = ["loaded_at", "from_update", "source_id", "is_deleted"]
+STATE_COLUMNS = [*PANEL_COLUMNS, *PROVENANCE_COLUMNS]
+KEY_COLUMNS = ["date", "venue_id"]
+
+
+def panel_subset(columns: list[str] | None) -> list[str]:
+    """Panel columns to carry, in panel order; keys are always kept."""
+    if columns is None:
+        return list(PANEL_COLUMNS)
+    wanted = set(columns) | set(KEY_COLUMNS)
+    return [c for c in PANEL_COLUMNS if c in wanted]
 
 
 def clean_records(df: DataFrame) -> DataFrame:
@@ -59,24 +69,26 @@ def with_reason(cleaned: DataFrame) -> DataFrame:
 def latest_per_venue_week(candidates: DataFrame) -> DataFrame:
     """Keep one row per (venue_id, date): the greatest precedence key wins.
 
-    ``candidates`` has ``STATE_COLUMNS``; precedence is ``(loaded_at,
-    from_update, source_id)``. The grouped ``max_by`` combines rows on the map
-    side, so repeated deliveries shrink before they are shuffled.
+    ``candidates`` has panel columns (keys at least) and the provenance
+    columns; precedence is ``(loaded_at, from_update, source_id)``. The
+    grouped ``max_by`` combines rows on the map side, so repeated deliveries
+    shrink before they are shuffled.
     """
-    payload = [c for c in STATE_COLUMNS if c not in ("venue_id", "date")]
+    columns = candidates.columns
+    payload = [c for c in columns if c not in KEY_COLUMNS]
     order = F.struct("loaded_at", "from_update", "source_id")
     return (
         candidates.groupBy("venue_id", "date")
         .agg(F.max_by(F.struct(*payload), order).alias("w"))
         .select("venue_id", "date", *[F.col(f"w.{c}").alias(c) for c in payload])
-        .select(*STATE_COLUMNS)
+        .select(*columns)
     )
 
 
-def feed_to_candidates(accepted: DataFrame) -> DataFrame:
+def feed_to_candidates(accepted: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Shape accepted feed records as panel candidates."""
     return accepted.select(
-        *PANEL_COLUMNS,
+        *panel_subset(columns),
         "loaded_at",
         F.lit(0).alias("from_update"),
         F.col("record_id").alias("source_id"),
@@ -84,21 +96,26 @@ def feed_to_candidates(accepted: DataFrame) -> DataFrame:
     )
 
 
-def curate_panel_state(raw: DataFrame) -> DataFrame:
-    """The panel with provenance: one accepted record per venue-week."""
+def curate_panel_state(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The panel with provenance: one accepted record per venue-week.
+
+    ``columns`` limits the panel columns carried (keys always are), so that a
+    report needing two measures reads two measures from the feed.
+    """
     checked = with_reason(clean_records(raw))
     accepted = checked.where(F.col("reason").isNull())
-    return latest_per_venue_week(feed_to_candidates(accepted))
+    return latest_per_venue_week(feed_to_candidates(accepted, columns))
 
 
 def panel_from_state(state: DataFrame) -> DataFrame:
-    """The nine panel columns of the rows that are not withdrawn."""
-    return state.where(~F.col("is_deleted")).select(*PANEL_COLUMNS)
+    """The panel columns of the rows that are not withdrawn."""
+    kept = [c for c in state.columns if c not in PROVENANCE_COLUMNS and c != "bucket"]
+    return state.where(~F.col("is_deleted")).select(*kept)
 
 
-def curate_panel(raw: DataFrame) -> DataFrame:
-    """Raw feed to the nine-column panel, one row per venue-week."""
-    return panel_from_state(curate_panel_state(raw))
+def curate_panel(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Raw feed to the panel, one row per venue-week (all nine columns by default)."""
+    return panel_from_state(curate_panel_state(raw, columns))
 
 
 def quarantine(raw: DataFrame) -> DataFrame:

@@ -15,14 +15,23 @@ from panelcast.operators import ingest, profiling, reports, split, state
 from panelcast.plans.panel_sql import CURATED_PANEL_CTE, FEATURES_CTE
 from panelcast.sources.tables import read_venue_weeks
 
+# Panel measures a forecast starting state needs.
+STATE_INPUTS = ["revenue", "opening_hours", "staff_hours"]
 
-def load_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The curated nine-column panel, computed from the raw feed."""
-    return ingest.curate_panel(read_venue_weeks(spark, tables_dir))
+
+def load_panel(
+    spark: SparkSession, tables_dir: str, columns: list[str] | None = None
+) -> DataFrame:
+    """The curated panel computed from the raw feed.
+
+    ``columns`` names the measures a query needs (keys are always kept); the
+    feed scan then reads only those.
+    """
+    return ingest.curate_panel(read_venue_weeks(spark, tables_dir), columns)
 
 
 def promotion_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.promotion_effect(load_panel(spark, tables_dir))
+    return reports.promotion_effect(load_panel(spark, tables_dir, ["revenue", "promotion"]))
 
 
 PROMOTION_EFFECT_SQL = f"""WITH {CURATED_PANEL_CTE}
@@ -33,7 +42,7 @@ FROM panel WHERE promotion IS NOT NULL GROUP BY promotion"""
 
 
 def event_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.event_effect(load_panel(spark, tables_dir))
+    return reports.event_effect(load_panel(spark, tables_dir, ["revenue", "local_event"]))
 
 
 EVENT_EFFECT_SQL = f"""WITH {CURATED_PANEL_CTE}
@@ -44,7 +53,7 @@ FROM panel WHERE local_event IS NOT NULL GROUP BY local_event"""
 
 
 def weather_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.weather_effect(load_panel(spark, tables_dir))
+    return reports.weather_effect(load_panel(spark, tables_dir, ["revenue", "weather_score"]))
 
 
 WEATHER_EFFECT_SQL = f"""WITH {CURATED_PANEL_CTE}
@@ -53,7 +62,7 @@ FROM panel WHERE weather_score IS NOT NULL GROUP BY weather_score"""
 
 
 def venue_variation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.venue_variation(load_panel(spark, tables_dir))
+    return reports.venue_variation(load_panel(spark, tables_dir, ["revenue"]))
 
 
 VENUE_VARIATION_SQL = f"""WITH {CURATED_PANEL_CTE},
@@ -75,7 +84,7 @@ SELECT * FROM panel ORDER BY venue_id, date LIMIT 5"""
 
 
 def revenue_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.revenue_timeline(load_panel(spark, tables_dir))
+    return reports.revenue_timeline(load_panel(spark, tables_dir, ["revenue"]))
 
 
 REVENUE_TIMELINE_SQL = f"""WITH {CURATED_PANEL_CTE}
@@ -83,7 +92,7 @@ SELECT date, venue_id, revenue FROM panel ORDER BY date, venue_id"""
 
 
 def revenue_by_venue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.revenue_by_venue(load_panel(spark, tables_dir))
+    return reports.revenue_by_venue(load_panel(spark, tables_dir, ["revenue"]))
 
 
 REVENUE_BY_VENUE_SQL = f"""WITH {CURATED_PANEL_CTE}
@@ -92,7 +101,7 @@ FROM panel GROUP BY venue_id"""
 
 
 def series_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.series_gap_report(load_panel(spark, tables_dir))
+    return reports.series_gap_report(load_panel(spark, tables_dir, []))
 
 
 SERIES_GAP_REPORT_SQL = f"""WITH {CURATED_PANEL_CTE},
@@ -111,7 +120,7 @@ FROM a"""
 
 
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.calendar_features(load_panel(spark, tables_dir))
+    return reports.calendar_features(load_panel(spark, tables_dir, []))
 
 
 CALENDAR_FEATURES_SQL = f"""WITH {CURATED_PANEL_CTE}
@@ -121,7 +130,9 @@ FROM panel"""
 
 
 def demand_multiplier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.demand_multiplier(load_panel(spark, tables_dir))
+    return reports.demand_multiplier(
+        load_panel(spark, tables_dir, ["weather_score", "promotion", "local_event"])
+    )
 
 
 DEMAND_MULTIPLIER_SQL = f"""WITH {CURATED_PANEL_CTE}
@@ -135,7 +146,7 @@ FROM panel"""
 
 
 def weekly_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.weekly_spine(load_panel(spark, tables_dir))
+    return reports.weekly_spine(load_panel(spark, tables_dir, []))
 
 
 WEEKLY_SPINE_SQL = f"""WITH {CURATED_PANEL_CTE},
@@ -195,7 +206,7 @@ FROM features"""
 
 
 def revenue_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feat.with_revenue_lag(load_panel(spark, tables_dir)).select(
+    return feat.with_revenue_lag(load_panel(spark, tables_dir, ["revenue"])).select(
         "venue_id", "date", "revenue", "revenue_lag_1"
     )
 
@@ -205,7 +216,7 @@ SELECT venue_id, date, revenue, revenue_lag_1 FROM features"""
 
 
 def revenue_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feat.with_moving_average(load_panel(spark, tables_dir)).select(
+    return feat.with_moving_average(load_panel(spark, tables_dir, ["revenue"])).select(
         "venue_id", "date", "revenue", "revenue_ma_4"
     )
 
@@ -215,7 +226,7 @@ SELECT venue_id, date, revenue, revenue_ma_4 FROM features"""
 
 
 def revenue_trailing_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    panel = load_panel(spark, tables_dir)
+    panel = load_panel(spark, tables_dir, ["revenue"])
     return feat.with_moving_average(panel, include_current=False).select(
         "venue_id", "date", "revenue", "revenue_ma_4_prior"
     )
@@ -259,7 +270,7 @@ SELECT venue_id, date, is_test FROM split"""
 
 
 def latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return state.latest_state(load_panel(spark, tables_dir))
+    return state.latest_state(load_panel(spark, tables_dir, STATE_INPUTS))
 
 
 LATEST_STATE_BODY = """
@@ -284,7 +295,8 @@ SELECT * FROM latest"""
 
 
 def next_week_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return state.next_week_inputs(state.latest_state(load_panel(spark, tables_dir)))
+    start = state.latest_state(load_panel(spark, tables_dir, STATE_INPUTS))
+    return state.next_week_inputs(start)
 
 
 NEXT_WEEK_INPUTS_SQL = f"""WITH {CURATED_PANEL_CTE}, {LATEST_STATE_BODY},
@@ -298,7 +310,8 @@ FROM n"""
 
 
 def naive_recursive_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fc.naive_recursive_forecast(state.latest_state(load_panel(spark, tables_dir)))
+    start = state.latest_state(load_panel(spark, tables_dir, STATE_INPUTS))
+    return fc.naive_recursive_forecast(start)
 
 
 def baseline_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:

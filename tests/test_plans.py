@@ -55,3 +55,12 @@ def test_spine_generates_per_venue(spark, data_root):
     panel = panel_reports.load_panel(spark, f"{data_root}/sf0.001")
     plan = _plan(reports.weekly_spine(panel))
     assert "CartesianProduct" not in plan
+
+
+def test_reports_read_only_the_columns_they_need(spark, data_root):
+    plan = _plan(panel_reports.promotion_effect(spark, f"{data_root}/sf0.001"))
+    schema = re.search(r"ReadSchema: (struct<[^>]*>)", plan).group(1)
+    for unused in ("staff_hours", "weather_score", "opening_hours", "comment", "source_file"):
+        assert unused not in schema
+    for used in ("revenue", "promotion", "loaded_at", "record_id"):
+        assert used in schema
