@@ -9,11 +9,45 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
 STORE_DIR_CONF = "spark.panelcast.store.dir"
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Arrow-batched steps run package functions on the executors. The package's
+    ``.py`` files are zipped on the driver once per application and handed to
+    ``addPyFile``, which distributes them; executors that already have the
+    package installed are unaffected.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="panelcast-pkg-"), "panelcast.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, root))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Checkpoint folder and package shipping, before a job reads its tables."""
+    ensure_checkpoint_dir(spark)
+    ship_package(spark)
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has somewhere to write.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.session import ensure_checkpoint_dir
+from panelcast.session import prepare_session
 from panelcast.sources import schemas
 
 
@@ -30,10 +30,10 @@ def _describe(schema: T.StructType) -> list[tuple[str, str]]:
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` with ``schema``, failing on any mismatch.
 
-    Jobs over delivered tables cut lineage with checkpoints, so the session's
-    checkpoint folder is made sure of here.
+    Jobs over delivered tables cut lineage with checkpoints and run package
+    code on the executors, so the session is prepared for both here.
     """
-    ensure_checkpoint_dir(spark)
+    prepare_session(spark)
     stored = spark.read.parquet(path).schema
     if _describe(stored) != _describe(schema):
         raise SchemaMismatchError(
