@@ -24,10 +24,17 @@ from panelcast.plans.modelling import (
 from panelcast.plans.panel_sql import CURATED_PANEL_CTE
 from panelcast.plans.score_reports import FORECASTS_CTE, SCORED_WEEKS_CTE
 from panelcast.session import store_for
-from panelcast.sources.schemas import BAND_COLUMNS, PANEL_COLUMNS
+from panelcast.sources.schemas import (
+    BAND_COLUMNS,
+    FORECAST_WITH_BAND,
+    PANEL,
+    PANEL_COLUMNS,
+    SCORED_WITH_BAND,
+)
 from panelcast.sources.tables import (
     read_forecast_scores,
     read_holdout_scores,
+    read_panel_csv,
     read_venue_week_updates,
     read_venue_weeks,
     write_counted,
@@ -50,7 +57,9 @@ def export_dashboard(
 
     ``scored`` has date, venue, actual revenue and hours and the prediction;
     ``forecasts`` has the forecast columns. Bands are added here from each
-    prediction, in the order centre, min, max.
+    prediction, in the order centre, min, max. Each file is read back under
+    its declared schema, failing on any malformed row, and the rows read are
+    the counts returned.
     """
     scored_cols = ["date", "venue_id", "revenue", "staff_hours", "predicted_revenue"]
     forecast_cols = [
@@ -63,25 +72,27 @@ def export_dashboard(
         "opening_hours",
         "staff_hours",
     ]
-    counts = [
-        (PANEL_FILE, write_csv(panel.select(*PANEL_COLUMNS), f"{out_dir}/{PANEL_FILE}")),
+    files = [
+        (PANEL_FILE, panel.select(*PANEL_COLUMNS), PANEL),
         (
             SCORED_FILE,
-            write_csv(
-                ev.with_band(scored.select(*scored_cols)).select(*scored_cols, *BAND_COLUMNS),
-                f"{out_dir}/{SCORED_FILE}",
-            ),
+            ev.with_band(scored.select(*scored_cols)).select(*scored_cols, *BAND_COLUMNS),
+            SCORED_WITH_BAND,
         ),
         (
             FORECAST_FILE,
-            write_csv(
-                ev.with_band(forecasts.select(*forecast_cols)).select(
-                    *forecast_cols, *BAND_COLUMNS
-                ),
-                f"{out_dir}/{FORECAST_FILE}",
-            ),
+            ev.with_band(forecasts.select(*forecast_cols)).select(*forecast_cols, *BAND_COLUMNS),
+            FORECAST_WITH_BAND,
         ),
     ]
+    counts = []
+    for name, rows, schema in files:
+        path = f"{out_dir}/{name}"
+        written = write_csv(rows, path)
+        read_back = read_panel_csv(spark, path, schema).count()
+        if read_back != written:
+            raise RuntimeError(f"{path}: wrote {written} rows but read back {read_back}")
+        counts.append((name, read_back))
     return spark.createDataFrame(counts, "dataset string, row_count bigint")
 
 

@@ -131,3 +131,18 @@ FORECAST_COLUMNS = [
     "staff_hours",
     *BAND_COLUMNS,
 ]
+
+
+def _with_band(fields: list[T.StructField]) -> T.StructType:
+    return T.StructType([*fields, *[T.StructField(c, T.DoubleType()) for c in BAND_COLUMNS]])
+
+
+# Dashboard file of scored weeks: actuals, the prediction and its band.
+SCORED_WITH_BAND = _with_band(
+    [f for f in HOLDOUT_SCORES.fields if f.name != "score_id"]
+)
+
+# Dashboard file of forecasts: the forecast columns and the band.
+FORECAST_WITH_BAND = _with_band(
+    [f for f in FORECAST_SCORES.fields if f.name != "forecast_id"]
+)
