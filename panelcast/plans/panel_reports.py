@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import features as feat
 from panelcast.operators import forecast as fc
-from panelcast.operators import ingest, profiling, reports, split, state
+from panelcast.operators import baseline, generate, ingest, profiling, reports, split, state
 from panelcast.plans.panel_sql import CURATED_PANEL_CTE, FEATURES_CTE
 from panelcast.sources.tables import read_venue_weeks
 
@@ -315,10 +315,8 @@ def naive_recursive_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def baseline_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from panelcast.operators.baseline import baseline_holdout_accuracy as run
-
     complete = feat.drop_incomplete(feat.panel_features(load_panel(spark, tables_dir)))
-    return run(complete)
+    return baseline.baseline_holdout_accuracy(complete)
 
 
 BASELINE_HOLDOUT_ACCURACY_SQL = f"""WITH {FEATURES_CTE},
@@ -331,10 +329,8 @@ FROM t"""
 
 
 def panel_staff_gap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from panelcast.operators.baseline import panel_staff_gap_summary as run
-
     complete = feat.drop_incomplete(feat.panel_features(load_panel(spark, tables_dir)))
-    return run(complete)
+    return baseline.panel_staff_gap_summary(complete)
 
 
 PANEL_STAFF_GAP_SUMMARY_SQL = f"""WITH {FEATURES_CTE},
@@ -385,7 +381,5 @@ def generate_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     shape and size as the real panel, on which model accuracy can be judged
     against known demand drivers.
     """
-    from panelcast.operators.generate import generate_panel as generate
-
     grid = reports.weekly_spine(load_panel(spark, tables_dir, []))
-    return generate(grid)
+    return generate.generate_panel(grid)

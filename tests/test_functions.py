@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import calendar_columns, is_sunday
 from panelcast.functions.cleaning import clean_venue_id, is_valid_venue_id
