@@ -97,7 +97,7 @@ def export_dashboard(
 
 
 def dashboard_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = store_for(spark, tables_dir)
+    store = store_for(spark, tables_dir, "dashboard_export")
     ingest_feed(spark, read_venue_weeks(spark, tables_dir), store)
     return export_dashboard(
         spark,
@@ -154,14 +154,15 @@ def write_reports(spark: SparkSession, named: dict[str, DataFrame], out_dir: str
 
 
 def insights_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = store_for(spark, tables_dir)
+    store = store_for(spark, tables_dir, "insights_reports")
     raw = read_venue_weeks(spark, tables_dir)
     ingest_feed(spark, raw, store)
+    # Scored weeks and forecasts feed many reports: deduplicate them once.
     named = notebook_reports(
         read_panel(spark, store),
         raw,
-        ev.load_scored_weeks(read_holdout_scores(spark, tables_dir)),
-        ev.load_forecasts(read_forecast_scores(spark, tables_dir)),
+        ev.load_scored_weeks(read_holdout_scores(spark, tables_dir)).checkpoint(),
+        ev.load_forecasts(read_forecast_scores(spark, tables_dir)).checkpoint(),
     )
     return write_reports(spark, named, f"{store}/reports")
 
@@ -235,7 +236,7 @@ def refresh(
 
 
 def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = f"{store_for(spark, tables_dir)}/refresh"
+    store = store_for(spark, tables_dir, "end_to_end_refresh")
     return refresh(
         spark,
         read_venue_weeks(spark, tables_dir),

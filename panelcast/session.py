@@ -94,7 +94,11 @@ def store_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/panelcast"
 
 
-def store_for(spark: SparkSession, tables_dir: str) -> str:
-    """A store folder private to one input folder, so inputs never mix."""
+def store_for(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """A store folder private to one input folder and one job.
+
+    Inputs never mix, and jobs running side by side in one application never
+    write the same table; a job run again replaces its own earlier tables.
+    """
     key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return f"{store_root(spark)}/{key}"
+    return f"{store_root(spark)}/{key}/{job}"

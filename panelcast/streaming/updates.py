@@ -147,7 +147,8 @@ def initialise_store(spark: SparkSession, raw: DataFrame, store: str, keep_state
 
 
 def _run(spark: SparkSession, tables_dir: str, keep_state: bool) -> str:
-    run_store = f"{store_for(spark, tables_dir)}/stream-{uuid.uuid4().hex}"
+    job = "stream_latest_state" if keep_state else "stream_panel_updates"
+    run_store = f"{store_for(spark, tables_dir, job)}/run-{uuid.uuid4().hex}"
     initialise_store(spark, read_venue_weeks(spark, tables_dir), run_store, keep_state)
     # A file stream reads folders or globs; the glob names the delivered file(s).
     source = table_path(tables_dir, "venue_week_updates").replace(".parquet", "*.parquet")
