@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.forecast import FUTURE_EVENT, FUTURE_PROMOTION, FUTURE_WEATHER, HISTORY
-from panelcast.operators.forecast import _emit
+from panelcast.operators.forecast import _emit, _empty_forecast
 from panelcast.sources.schemas import FEATURE_COLUMNS
 
 
@@ -170,6 +170,8 @@ def _walk(batches: Iterator[pd.DataFrame], forest, horizon: int) -> Iterator[pd.
 
 def walked_forecast(state: DataFrame, arrays: ForestArrays, horizon: int) -> DataFrame:
     """Forecast ``horizon`` weeks for every venue state with a broadcast forest."""
+    if horizon <= 0:
+        return _empty_forecast(state)
     spark = state.sparkSession
     forest = spark.sparkContext.broadcast(arrays)
     columns = state.select(

@@ -89,6 +89,7 @@ def test_walked_forecast_equals_stepwise_transform(spark, data_root, run, scratc
         for r in fc.recursive_forecast(start, mdl.forest_scorer(run.model), 5).collect()
     }
     assert walked == stepped
+    assert walked_forecast(start, arrays, 0).count() == 0
     # Unrounded scores agree too.
     rows = run.test.select(*mdl.FEATURE_COLUMNS)
     import numpy as np
