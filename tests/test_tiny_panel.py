@@ -222,6 +222,7 @@ def test_top_gaps_break_ties_by_date_then_venue(spark):
 
 
 def test_example_venue_and_drilldowns(spark):
+    # Made-up scored weeks, with nulls, a zero and a negative actual.
     rows = [
         (1, D("2024-03-10"), "V2", 100.0, 30.0, 110.0),
         (2, D("2024-03-03"), "V9", 0.0, 30.0, 1.0),
