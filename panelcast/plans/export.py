@@ -119,6 +119,7 @@ def notebook_reports(
 ) -> dict[str, DataFrame]:
     """Every report of the exploration and insights notebooks, by name."""
     return {
+        "preview": reports.preview(panel),
         "column_profile": profiling.column_profile(raw),
         "numeric_summary": profiling.numeric_summary(panel),
         "revenue_timeline": reports.revenue_timeline(panel),
@@ -133,6 +134,7 @@ def notebook_reports(
         "mape_by_venue": ev.mape_by_venue(scored),
         "parity_points": ev.parity_points(scored),
         "venue_actual_vs_predicted": ev.venue_actual_vs_predicted(scored),
+        "venue_drilldown": ev.venue_drilldown(scored),
         "latest_staffing": ev.latest_staffing(scored),
         "recent_staffing_band": ev.recent_staffing_band(scored),
         "staff_gap_summary": ev.staff_gap_summary(scored),
