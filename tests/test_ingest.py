@@ -157,3 +157,42 @@ def test_state_forgets_a_fully_withdrawn_venue(spark, scratch_dir):
     gone = update_rows(spark, [(21, "2024-01-14", "V3", None, "2024-03-01T00:00:00", True)])
     refresh_state(spark, merge_batch(spark, gone, 0, store), store)
     assert {r.venue_id for r in read_state(spark, store).collect()} == {"V1"}
+
+
+def test_column_profile_counts_nan_as_missing(spark):
+    from panelcast.operators.profiling import column_profile
+
+    raw = feed_rows(
+        spark,
+        [
+            (1, "2024-01-07", "V1", float("nan"), "2024-01-08T01:00:00"),
+            (2, "2024-01-07", "V2", None, "2024-01-08T01:00:00"),
+            (3, "2024-01-07", "V3", 5.0, "2024-01-08T01:00:00"),
+        ],
+    )
+    prof = {r.column_name: r for r in column_profile(raw).collect()}
+    assert len(prof) == 14 and prof["record_id"].position == 1
+    assert prof["revenue"].non_null_count == 1 and prof["revenue"].row_count == 3
+    assert prof["comment"].non_null_count == 0 and prof["loaded_at"].data_type == "timestamp"
+    assert [prof[c].data_type for c in ("record_id", "date", "venue_id", "local_event")] == [
+        "bigint",
+        "date",
+        "string",
+        "int",
+    ]
+
+
+def test_duplicate_week_check_counts_copies_and_records(spark):
+    from panelcast.operators.profiling import duplicate_week_check
+
+    found = duplicate_week_check(feed_rows(spark, FEED)).collect()
+    rows = {(r.venue_id, r.date.isoformat()): r for r in found}
+    # V1 week one: record 1 twice plus record 2 (padded, lower-case id).
+    first = rows[("V1", "2024-01-07")]
+    assert (first.n_rows, first.n_records, first.n_revenues) == (3, 2, 2)
+    second = rows[("V1", "2024-01-14")]
+    assert (second.n_rows, second.n_records, second.n_revenues) == (2, 2, 2)
+    # V3 has a record without revenue and one with zero revenue.
+    assert rows[("V3", "2024-01-14")].n_revenues == 1
+    # The Saturday record of V2 is its own key with a single record: absent.
+    assert ("V2", "2024-01-13") not in rows and len(rows) == 3
