@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import credentials, line_runs, mixing, multiset_hash, simhash
+from panelcast.llm import credentials, line_runs, mixing, multiset_hash, packing, simhash
 from panelcast.llm.ordering import number_rows
 from panelcast.session import prepare_session
 from panelcast.sources.tables import table_path
@@ -64,3 +66,22 @@ def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without its later copies of repeated passages."""
     docs = read(spark, tables_dir, "documents")
     return line_runs.drop_repeated_lines(docs).select("doc_id", "text", "lines_removed")
+
+
+def tokenizer_file() -> str:
+    """The vocabulary for packing, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents' tokens in sequences of at most 2048, with a checksum of each piece."""
+    docs = read(spark, tables_dir, "documents")
+    return packing.pack_documents(docs, tokenizer_file()).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
