@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import credentials, line_runs, mixing, multiset_hash, packing, simhash
+from panelcast.llm import (
+    credentials,
+    line_runs,
+    mixing,
+    multiset_hash,
+    packing,
+    quality,
+    simhash,
+    toxicity,
+)
+from panelcast.llm.labelled import fold
 from panelcast.llm.ordering import number_rows
 from panelcast.session import prepare_session
 from panelcast.sources.tables import table_path
@@ -85,3 +95,29 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out to judge the scores."""
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    held_out = fold("doc_id", 5) == 0
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs.select("doc_id", "text"), model, "score").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; a third of the documents is held out to judge the scores."""
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    held_out = fold("doc_id", 3) == 1
+    model = quality.fit_quality(docs.where(~held_out), labels.where(~held_out))
+    return quality.score_quality(docs.select("doc_id", "text"), model, "score").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
