@@ -12,11 +12,11 @@ hot sources nor repeated documents matter.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.expressions import bound
+
 ASSIGNED = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
@@ -50,11 +50,6 @@ def _neighbours(reach: int) -> int:
     return 4 * (reach // 7 + 1)
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _running(lengths: Column) -> Column:
     """Start of each hit of one block, and where the block ends, counted from its first gap."""
     start = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<int>)").alias("starts"))
@@ -86,7 +81,7 @@ def _starts(lengths: Column) -> Column:
             )
         )
 
-    return _bound(blocks, shifted)
+    return bound(blocks, shifted)
 
 
 def _hits(text: Column, pattern: str, kind: int) -> Column:
@@ -103,7 +98,7 @@ def _hits(text: Column, pattern: str, kind: int) -> Column:
             lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit).alias("own")),
         )
         hits = F.zip_with(
-            _bound(lengths, _starts),
+            bound(lengths, _starts),
             found,
             lambda s, hit: F.struct(
                 s.alias("start"),
@@ -116,7 +111,7 @@ def _hits(text: Column, pattern: str, kind: int) -> Column:
 
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     none = F.expr("CAST(array() AS array<struct<start: int, kind: int, end: int, found: string>>)")
-    return F.coalesce(_bound(found, placed), none)
+    return F.coalesce(bound(found, placed), none)
 
 
 def _weak_kind(hit: Column) -> Column:
@@ -163,7 +158,7 @@ def credential_spans(
 
     def kept(x: Column, i: Column) -> Column:
         first = F.greatest(i + 1 - n, F.lit(1))
-        return _bound(F.slice(F.col(name), first, F.lit(2 * n + 1)), lambda near: among(x, near))
+        return bound(F.slice(F.col(name), first, F.lit(2 * n + 1)), lambda near: among(x, near))
 
     def among(x: Column, near: Column) -> Column:
         def within(*wanted: int) -> Column:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import (
@@ -13,13 +14,15 @@ from panelcast.llm import (
     mixing,
     multiset_hash,
     packing,
+    permutation_index,
     quality,
     simhash,
     toxicity,
+    warc,
 )
 from panelcast.llm.labelled import fold
 from panelcast.llm.ordering import number_rows
-from panelcast.session import prepare_session
+from panelcast.session import prepare_session, store_root
 from panelcast.sources.tables import table_path
 
 
@@ -121,3 +124,26 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC files in a new folder of the store, and list what reads back."""
+    path = f"{store_root(spark)}/archives-{uuid4().hex}"
+    warc.write_archives(read(spark, tables_dir, "pages"), path)
+
+    def page(urn: str) -> Column:
+        return F.expr(f"try_cast(regexp_extract({urn}, 'page:([0-9-]+)', 1) AS long)")
+
+    return warc.read_archives(spark, path).select(
+        page("record_id").alias("page_id"),
+        F.col("payload_bytes").cast("long").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest others of every twentieth vector."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return permutation_index.nearest(vectors, F.col("vec_id") % 20 == 0)
