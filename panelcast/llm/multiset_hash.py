@@ -15,12 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.expressions import bound
 from panelcast.llm.ordering import number_rows
 
 SEAL_LANES = 8
 SKETCH_LANES = 128
 _SEAL_MOD = 1 << 32
-_SKETCH_MOD = 1 << 24
+_SKETCH_MOD = 1 << 16
 # Two sketch lanes share a long, 32 bits apart.
 _PAIR = (1 << 32) + 1
 
@@ -86,23 +87,30 @@ def fingerprint_text(seal: Column, sketch: Column) -> Column:
     return F.concat(digits(seal, _SEAL_MOD), digits(sketch, _SKETCH_MOD))
 
 
-def likeness(a: dict[str, Column], b: dict[str, Column]) -> Column:
-    """Estimated share of common word groups, 0 to 1, from two fingerprints' parts.
+def direction(units: Column, sketch: Column) -> Column:
+    """The sketch's direction as one byte for each lane; zeros without word groups."""
+    centred = F.transform(sketch, lambda lane: 2 * lane - units)
+
+    def scaled(lanes: Column) -> Column:
+        most = F.greatest(F.array_max(lanes), -F.array_min(lanes), F.lit(1))
+        return F.transform(lanes, lambda x: F.round(127 * x / most).cast("tinyint"))
+
+    return bound(centred, scaled)
 
-    It is the cosine between the sketches, with a standard error of about 0.09. Equal
-    fingerprints give 1.
-    """
 
-    def centred(x: dict[str, Column]) -> Column:
-        return F.transform(x["sketch"], lambda lane: (2 * lane - x["units"]).cast("double"))
+def likeness(a: Column, b: Column) -> Column:
+    """Estimated share of common word groups, 0 to 1, from two directions.
+
+    It is their cosine, with a standard error of about 0.09.
+    """
 
     def product(x: Column, y: Column) -> Column:
-        return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda s, v: s + v)
+        terms = F.zip_with(x, y, lambda p, q: p.cast("double") * q)
+        return F.aggregate(terms, F.lit(0.0), lambda s, v: s + v)
 
-    size = F.sqrt(product(centred(a), centred(a)) * product(centred(b), centred(b)))
-    cosine = F.when(size > 0, product(centred(a), centred(b)) / size).otherwise(0.0)
-    equal = (a["seal"] == b["seal"]) & (a["sketch"] == b["sketch"])
-    return F.when(equal, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), cosine)))
+    size = F.sqrt(product(a, a) * product(b, b))
+    cosine = F.when(size > 0, product(a, b) / size).otherwise(0.0)
+    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), cosine))
 
 
 def successors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -137,15 +145,18 @@ def edited_texts(docs: DataFrame, links: DataFrame) -> DataFrame:
             F.floor(F.col("n_chars") / 4).cast("int").alias("_quarter"),
         ),
         "doc_id",
-    ).select(F.col("_for").alias("doc_id"), F.substring("text", F.lit(1), F.col("_quarter")).alias("_head"))
+    ).select(
+        F.col("_for").alias("doc_id"),
+        F.substring("text", F.lit(1), F.col("_quarter")).alias("_head"),
+    )
     n = F.length("text")
     quarter = F.floor(n / 4).cast("int")
     kept = F.substring("text", F.lit(1), n - quarter)
-    return texts.join(heads, "doc_id", "left").select(
+    return texts.join(heads, "doc_id").select(
         "doc_id",
         n.cast("long").alias("n_chars"),
         "text",
-        F.concat(kept, F.coalesce("_head", F.lit(""))).alias("edited"),
+        F.concat(kept, "_head").alias("edited"),
     )
 
 
@@ -155,44 +166,48 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited and near_next. ``docs`` needs doc_id and text; other columns
     are ignored. Null texts count as empty. Rows that share a doc_id count as
-    parts of one document. An empty table gives an empty result.
+    parts of one document; rows without one have no place in the order and are left out. An empty
+    table gives an empty result.
     """
-    links = successors(docs)
+    links = successors(docs.where("doc_id IS NOT NULL"))
+    keys = ["doc_id", "n_chars", "edited_sha256"]
     both = (
         edited_texts(docs, links)
         .withColumn("edited_sha256", F.sha2("edited", 256))
-        .select(
-            "doc_id",
-            "n_chars",
-            "edited_sha256",
-            F.posexplode(F.array("text", "edited")).alias("version", "body"),
-        )
+        .select(*keys, F.posexplode(F.array("text", "edited")).alias("version", "body"))
     )
-    vectors = fingerprint_vectors(
-        both, ["doc_id", "n_chars", "edited_sha256", "version"], "body"
-    ).checkpoint()
-    parts = ["units", "seal", "sketch"]
-
-    def version(v: int, prefix: str, *more: str) -> DataFrame:
-        return vectors.where(F.col("version") == v).select(
-            "doc_id", *more, *[F.col(c).alias(prefix + c) for c in parts]
-        )
-
-    def side(prefix: str) -> dict[str, Column]:
-        return {c: F.col(prefix + c) for c in parts}
-
-    return (
-        version(0, "own_", "n_chars", "edited_sha256")
-        .join(version(1, "edit_", "edited_sha256"), ["doc_id", "edited_sha256"])
-        .join(links.select("doc_id", "next_id"), "doc_id")
-        .join(version(0, "next_").withColumnRenamed("doc_id", "next_id"), "next_id")
+    version = F.struct(
+        "version",
+        F.unhex(fingerprint_text(F.col("seal"), F.col("sketch"))).alias("print"),
+        direction(F.col("units"), F.col("sketch")).alias("way"),
+    )
+    # The texts are partitioned by doc_id here, so neither sum shuffles.
+    compared = (
+        fingerprint_vectors(both, [*keys, "version"], "body")
+        .groupBy(*keys)
+        .agg(F.array_sort(F.collect_list(version)).alias("_both"))
         .select(
-            "doc_id",
-            "n_chars",
-            "edited_sha256",
-            fingerprint_text(F.col("own_seal"), F.col("own_sketch")).alias("fingerprint"),
-            fingerprint_text(F.col("edit_seal"), F.col("edit_sketch")).alias("edited_fingerprint"),
-            likeness(side("own_"), side("edit_")).alias("near_edited"),
-            likeness(side("own_"), side("next_")).alias("near_next"),
+            *keys,
+            F.col("_both")[0]["print"].alias("_own"),
+            F.col("_both")[1]["print"].alias("_edited"),
+            F.col("_both")[0]["way"].alias("_way"),
+            F.when(F.col("_both")[0]["print"] == F.col("_both")[1]["print"], 1.0)
+            .otherwise(likeness(F.col("_both")[0]["way"], F.col("_both")[1]["way"]))
+            .alias("near_edited"),
         )
+        .checkpoint()
+    )
+    following = (
+        compared.select(F.col("doc_id").alias("next_id"), F.xxhash64("_own").alias("_next"), "_way")
+        .join(links.select("doc_id", "next_id"), "next_id")
+        .select("doc_id", "_next", F.col("_way").alias("_next_way"))
+    )
+    return compared.join(following, "doc_id").select(
+        *keys,
+        F.lower(F.hex("_own")).alias("fingerprint"),
+        F.lower(F.hex("_edited")).alias("edited_fingerprint"),
+        "near_edited",
+        F.when(F.xxhash64("_own") == F.col("_next"), 1.0)
+        .otherwise(likeness(F.col("_way"), F.col("_next_way")))
+        .alias("near_next"),
     )
