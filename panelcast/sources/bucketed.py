@@ -1,0 +1,93 @@
+"""Tables in buckets that are replaced safely.
+
+New rows go to a new folder, and a manifest, written last and in one file, says which folder
+holds each bucket. A job that dies before that leaves the table as it was, and a
+reader never sees half a write. Folders that no bucket points to any more stay
+until someone removes them. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+from functools import reduce
+from uuid import uuid4
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MANIFEST = "version long, bucket int, buckets int, folder string, complete boolean, columns string"
+
+
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def _current(spark: SparkSession, root: str) -> list:
+    """The manifest's rows that count: at most one for each bucket."""
+    manifest = read_if_written(spark, f"{root}/manifest", MANIFEST)
+    if manifest is None:
+        return []
+    last = manifest.where("complete").agg(F.max("version")).first()[0]
+    newest = manifest.where(F.col("version") >= last).groupBy("bucket").agg(
+        F.max(F.struct("version", "buckets", "folder", "columns")).alias("now")
+    )
+    return newest.select("bucket", "now.*").orderBy("bucket").collect()
+
+
+def bucket_count(spark: SparkSession, root: str) -> int:
+    """The number of buckets that the table was written with."""
+    rows = _current(spark, root)
+    if not rows:
+        raise FileNotFoundError(f"No table at {root}")
+    return rows[0]["buckets"]
+
+
+def folders(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of each bucket."""
+    return {r["bucket"]: r["folder"] for r in _current(spark, root)}
+
+
+def publish(
+    spark: SparkSession, rows: DataFrame, root: str, buckets: int, replaced: list[int] | None = None
+) -> None:
+    """Replace the buckets ``replaced``, or the whole table, by ``rows``, which have a ``bucket``.
+
+    Replaced buckets without rows become empty. Adaptive execution keeps a small bucket in one
+    file and splits a large one over several tasks.
+    """
+    folder = uuid4().hex
+    rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{root}/{folder}")
+    version = 1 + max((r["version"] for r in _current(spark, root)), default=0)
+    columns = T.StructType([f for f in rows.schema if f.name != "bucket"]).add("bucket", T.IntegerType()).json()
+    complete = replaced is None
+    entries = [
+        (version, b, buckets, folder, complete, columns)
+        for b in (range(buckets) if complete else replaced)
+    ]
+    manifest = spark.createDataFrame(entries, MANIFEST).coalesce(1)
+    manifest.write.mode("append").parquet(f"{root}/manifest")
+
+
+def read(spark: SparkSession, root: str, buckets: list[int] | None = None) -> DataFrame:
+    """The table's rows, or those of some buckets, pruned when files are listed."""
+    rows = _current(spark, root)
+    if not rows:
+        raise FileNotFoundError(f"No table at {root}")
+    schema = T.StructType.fromJson(json.loads(rows[0]["columns"]))
+    held: dict[str, list[int]] = {rows[0]["folder"]: []}
+    for row in rows:
+        if buckets is None or row["bucket"] in buckets:
+            held.setdefault(row["folder"], []).append(row["bucket"])
+    parts = [
+        spark.read.schema(schema).parquet(f"{root}/{folder}").where(F.col("bucket").isin(own))
+        for folder, own in held.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

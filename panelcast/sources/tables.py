@@ -70,6 +70,7 @@ def read_panel_csv(
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
+        .option("multiLine", True)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
@@ -96,7 +97,7 @@ def write_counted(df: DataFrame, path: str) -> int:
 def write_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as CSV with a header, replacing older files.
 
-    Dates are written as yyyy-MM-dd. The number of data rows is observed
+    Outer spaces are kept. Dates are written as yyyy-MM-dd. The number of data rows is observed
     while writing, so no second pass over the data is needed.
     """
     obs = Observation()
@@ -104,6 +105,8 @@ def write_csv(df: DataFrame, path: str) -> int:
     (
         observed.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)

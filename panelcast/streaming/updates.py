@@ -40,6 +40,7 @@ from panelcast.plans.ingest import (
 )
 from panelcast.plans.panel_reports import LATEST_STATE_BODY
 from panelcast.session import store_for
+from panelcast.sources import bucketed
 from panelcast.sources.schemas import VENUE_WEEK_UPDATES
 from panelcast.sources.tables import read_venue_weeks, table_path, write_table
 
@@ -50,7 +51,7 @@ def state_path(store: str) -> str:
 
 def read_state(spark: SparkSession, store: str) -> DataFrame:
     """The stored forecast starting state, one row per venue."""
-    return spark.read.parquet(state_path(store)).drop("bucket")
+    return bucketed.read(spark, state_path(store)).drop("bucket")
 
 
 def stream_quarantine_path(store: str) -> str:
@@ -81,23 +82,8 @@ def refresh_state(spark: SparkSession, touched: list[int], store: str) -> None:
         return
     n_buckets = panel_buckets(spark, store)
     panel = ingest.panel_from_state(read_panel_state(spark, store, touched))
-    fresh = latest_state(panel).withColumn("bucket", bucket_of(n_buckets)).checkpoint()
-    present = {r["bucket"] for r in fresh.select("bucket").distinct().collect()}
-    if set(touched) <= present:
-        _write_state(fresh, store, dynamic=True)
-        return
-    # A touched bucket lost all its venues: dynamic overwrite would leave its
-    # old rows, so the state is rewritten whole from untouched buckets plus
-    # the fresh rows.
-    kept = spark.read.parquet(state_path(store)).where(~F.col("bucket").isin(touched))
-    _write_state(kept.unionByName(fresh).checkpoint(), store, dynamic=False)
-
-
-def _write_state(rows: DataFrame, store: str, dynamic: bool) -> None:
-    writer = rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(state_path(store))
+    fresh = latest_state(panel).withColumn("bucket", bucket_of(n_buckets))
+    bucketed.publish(spark, fresh, state_path(store), n_buckets, touched)
 
 
 def start_update_stream(
@@ -143,7 +129,7 @@ def initialise_store(spark: SparkSession, raw: DataFrame, store: str, keep_state
     if keep_state:
         n_buckets = panel_buckets(spark, store)
         start = latest_state(read_panel(spark, store)).withColumn("bucket", bucket_of(n_buckets))
-        _write_state(start, store, dynamic=False)
+        bucketed.publish(spark, start, state_path(store), n_buckets)
 
 
 def _run(spark: SparkSession, tables_dir: str, keep_state: bool) -> str:

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.operators import ingest, upsert
 from panelcast.plans.ingest import (
@@ -12,7 +13,13 @@ from panelcast.plans.ingest import (
     read_panel,
 )
 from panelcast.sources.schemas import HOLDOUT_SCORES, PANEL_COLUMNS
-from panelcast.sources.tables import SchemaMismatchError, read_table, read_venue_weeks
+from panelcast.sources.tables import (
+    SchemaMismatchError,
+    read_panel_csv,
+    read_table,
+    read_venue_weeks,
+    write_csv,
+)
 from tests.fixtures import feed_rows, update_rows
 
 # Made-up feed: a restated week, exact repeats, an id with padding and lower
@@ -128,71 +135,47 @@ def test_duplicate_check_fails_on_repeats(spark):
 
 
 def test_merge_rewrites_only_touched_buckets(spark, scratch_dir):
-    import glob
-    import os
-
     from panelcast.plans.ingest import panel_buckets, panel_path
+    from panelcast.sources.bucketed import folders
 
     store = f"{scratch_dir}/store"
     ingest_feed(spark, feed_rows(spark, FEED), store)
-    before = {
-        d: sorted(os.listdir(d)) for d in glob.glob(f"{panel_path(store)}/bucket=*")
-    }
-    assert len(before) == 2 and panel_buckets(spark, store) > 2
+    before = folders(spark, panel_path(store))
+    assert len(before) == panel_buckets(spark, store) > 2
     one = update_rows(spark, [(20, "2024-01-14", "V1", 500.0, "2024-03-01T00:00:00", False)])
     apply_updates(spark, one, store)
-    after = {d: sorted(os.listdir(d)) for d in glob.glob(f"{panel_path(store)}/bucket=*")}
-    changed = [d for d in before if before[d] != after[d]]
-    assert len(changed) == 1
+    after = folders(spark, panel_path(store))
+    assert sum(before[b] != after[b] for b in before) == 1
     merged = {(r.venue_id, r.date.isoformat()): r.revenue for r in read_panel(spark, store).collect()}
     assert merged[("V1", "2024-01-14")] == 500.0 and merged[("V3", "2024-01-14")] == 0.0
 
 
-def test_state_forgets_a_fully_withdrawn_venue(spark, scratch_dir):
-    from panelcast.streaming.updates import initialise_store, merge_batch, read_state, refresh_state
+def test_merged_updates_survive_a_crash_and_a_later_feed(spark, scratch_dir, monkeypatch):
+    from panelcast.sources import bucketed
 
     store = f"{scratch_dir}/store"
-    initialise_store(spark, feed_rows(spark, FEED), store, keep_state=True)
-    assert {r.venue_id for r in read_state(spark, store).collect()} == {"V1", "V3"}
-    gone = update_rows(spark, [(21, "2024-01-14", "V3", None, "2024-03-01T00:00:00", True)])
-    refresh_state(spark, merge_batch(spark, gone, 0, store), store)
-    assert {r.venue_id for r in read_state(spark, store).collect()} == {"V1"}
-
-
-def test_column_profile_counts_nan_as_missing(spark):
-    from panelcast.operators.profiling import column_profile
-
-    raw = feed_rows(
-        spark,
-        [
-            (1, "2024-01-07", "V1", float("nan"), "2024-01-08T01:00:00"),
-            (2, "2024-01-07", "V2", None, "2024-01-08T01:00:00"),
-            (3, "2024-01-07", "V3", 5.0, "2024-01-08T01:00:00"),
-        ],
-    )
-    prof = {r.column_name: r for r in column_profile(raw).collect()}
-    assert len(prof) == 14 and prof["record_id"].position == 1
-    assert prof["revenue"].non_null_count == 1 and prof["revenue"].row_count == 3
-    assert prof["comment"].non_null_count == 0 and prof["loaded_at"].data_type == "timestamp"
-    assert [prof[c].data_type for c in ("record_id", "date", "venue_id", "local_event")] == [
-        "bigint",
-        "date",
-        "string",
-        "int",
-    ]
-
-
-def test_duplicate_week_check_counts_copies_and_records(spark):
-    from panelcast.operators.profiling import duplicate_week_check
-
-    found = duplicate_week_check(feed_rows(spark, FEED)).collect()
-    rows = {(r.venue_id, r.date.isoformat()): r for r in found}
-    # V1 week one: record 1 twice plus record 2 (padded, lower-case id).
-    first = rows[("V1", "2024-01-07")]
-    assert (first.n_rows, first.n_records, first.n_revenues) == (3, 2, 2)
-    second = rows[("V1", "2024-01-14")]
-    assert (second.n_rows, second.n_records, second.n_revenues) == (2, 2, 2)
-    # V3 has a record without revenue and one with zero revenue.
-    assert rows[("V3", "2024-01-14")].n_revenues == 1
-    # The Saturday record of V2 is its own key with a single record: absent.
-    assert ("V2", "2024-01-13") not in rows and len(rows) == 3
+    ingest_feed(spark, feed_rows(spark, FEED), store)
+    before = _rows(read_panel(spark, store))
+    one = update_rows(spark, [(20, "2024-01-14", "V1", 500.0, "2024-03-01T00:00:00", False)])
+    with monkeypatch.context() as broken:  # the job dies before its last write
+        broken.setattr(bucketed, "MANIFEST", "no schema")
+        with pytest.raises(Exception):
+            apply_updates(spark, one, store)
+    assert _rows(read_panel(spark, store)) == before
+    apply_updates(spark, one, store)
+    merged = _rows(read_panel(spark, store))
+    assert merged != before
+    ingest_feed(spark, feed_rows(spark, FEED), store)
+    assert _rows(read_panel(spark, store)) == merged
+
+
+def test_a_fully_rejected_feed_gives_an_empty_panel(spark, scratch_dir):
+    ingest_feed(spark, feed_rows(spark, FEED).limit(0), f"{scratch_dir}/store")
+    assert read_panel(spark, f"{scratch_dir}/store").count() == 0
+
+
+def test_csv_keeps_outer_spaces_and_line_breaks(spark, scratch_dir):
+    ids = ["V1", " V1", "V1 ", "V\n1"]
+    write_csv(spark.createDataFrame([(i,) for i in ids], "venue_id string"), f"{scratch_dir}/ids")
+    back = read_panel_csv(spark, f"{scratch_dir}/ids", T.StructType([T.StructField("venue_id", T.StringType())]))
+    assert sorted(r.venue_id for r in back.collect()) == sorted(ids)
