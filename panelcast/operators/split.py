@@ -1,15 +1,9 @@
 """Chronological train/test split that counts rows.
 
 Rows are ordered by date, then venue id. The first ``k = floor(f * n)`` rows
-train and the rest are held out, so the cut can pass through a date.
-
-Nothing is sorted globally. The complete rows are materialised once; rows are
-counted per date (one row per week after a partial aggregate), and a running
-total over that calendar-sized table finds the cut. Only on the single date
-that straddles it are venue ids ranked: the first test venue is picked by a
-bounded top-k when that date's row count is below a checked limit, and by the
-distributed ``running_totals`` beyond it. The split is then a broadcast join
-of the per-date verdicts plus one threshold venue id.
+train and the rest are held out, so the cut can pass through a date. Two values decide every
+row: the date on which the cut falls, and the first venue held out on it. The rows
+per date give the first; only that date's venues are ranked, in a distributed way, for the second.
 """
 
 from __future__ import annotations
@@ -18,64 +12,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.ranking import running_totals
-from panelcast.operators.util import join_small
 
 TRAIN_FRACTION = 0.8
-# Largest number of rows on the cut date that one task may rank.
-SINGLE_TASK_RANK_ROWS = 2_000_000
-
-
-def _date_verdicts(complete: DataFrame, train_fraction: float) -> DataFrame:
-    per_date = complete.groupBy("date").agg(F.count(F.lit(1)).alias("n_date"))
-    # One row per week in the data: a calendar-sized table.
-    upto = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    everything = Window.orderBy("date").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    dated = per_date.select(
-        "date",
-        "n_date",
-        F.sum("n_date").over(upto).alias("cum_incl"),
-        F.sum("n_date").over(everything).alias("n_total"),
-    )
-    k = F.floor(F.lit(float(train_fraction)) * F.col("n_total"))
-    before = F.col("cum_incl") - F.col("n_date")
-    return dated.select(
-        "date",
-        "n_date",
-        F.when(F.col("cum_incl") <= k, F.lit("train"))
-        .when(before >= k, F.lit("test"))
-        .otherwise(F.lit("cut"))
-        .alias("part"),
-        (k - before).cast("long").alias("n_train_on_date"),
-    ).checkpoint()
-
-
-def _first_test_venue(rows_on_date: DataFrame, n_train: int, n_rows: int) -> str:
-    """The venue id at 0-based position ``n_train`` in venue-id order."""
-    ids = rows_on_date.select("venue_id")
-    if n_rows <= SINGLE_TASK_RANK_ROWS:
-        pick = ids.orderBy("venue_id").offset(n_train).limit(1).collect()
-    else:
-        ranked = running_totals(ids, ["venue_id"])
-        pick = ranked.where(F.col("cum_before") == n_train).select("venue_id").collect()
-    return pick[0]["venue_id"]
 
 
 def split_rows(complete: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Return ``complete`` with a boolean ``is_test`` column."""
+    """Return ``complete`` with a boolean ``is_test`` column.
+
+    The rows are checkpointed, so pass only the columns that are needed.
+    """
     rows = complete.checkpoint()
-    verdicts = _date_verdicts(rows, train_fraction)
-    cut = verdicts.where(F.col("part") == "cut").collect()  # at most one row
-    labelled = join_small(rows, verdicts.select("date", "part"), "date")
-    is_test = F.col("part") == "test"
-    if cut:
-        day, n_train, n_rows = cut[0]["date"], cut[0]["n_train_on_date"], cut[0]["n_date"]
-        first_test = _first_test_venue(rows.where(F.col("date") == F.lit(day)), n_train, n_rows)
-        is_test = is_test | ((F.col("part") == "cut") & (F.col("venue_id") >= F.lit(first_test)))
-    return labelled.withColumn("is_test", is_test).drop("part")
+    by_date = Window.orderBy("date")
+    # One row for each week in the data.
+    dated = rows.groupBy("date").agg(F.count(F.lit(1)).alias("n")).select(
+        "date",
+        (F.sum("n").over(by_date) - F.col("n")).alias("before"),
+        F.sum("n").over(by_date).alias("until"),
+        F.sum("n").over(Window.partitionBy()).alias("total"),
+    )
+    k = F.floor(F.lit(float(train_fraction)) * F.col("total"))
+    cut = dated.where(F.col("until") > k).select("date", (k - F.col("before")).alias("trained"))
+    first = cut.orderBy("date").first()
+    if first is None:
+        return rows.withColumn("is_test", F.lit(False))
+    on_cut = F.col("date") == F.lit(first["date"])
+    ranked = running_totals(rows.where(on_cut).select("venue_id"), ["venue_id"])
+    venue = ranked.where(F.col("cum_before") == first["trained"]).first()["venue_id"]
+    later = F.col("date") > F.lit(first["date"])
+    return rows.withColumn("is_test", later | (on_cut & (F.col("venue_id") >= F.lit(venue))))
 
 
 def chronological_split(complete: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Keys and the test flag of every complete feature row."""
-    return split_rows(complete, train_fraction).select("venue_id", "date", "is_test")
+    return split_rows(complete.select("venue_id", "date"), train_fraction)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import features as feat
 from panelcast.operators import forecast as fc
-from panelcast.operators import baseline, generate, ingest, profiling, reports, split, state
+from panelcast.operators import baseline, ingest, profiling, reports, split, state
 from panelcast.plans.panel_sql import CURATED_PANEL_CTE, FEATURES_CTE
 from panelcast.sources.tables import read_venue_weeks
 
@@ -371,15 +371,3 @@ SELECT date, venue_id, predicted_revenue, 0.5::DOUBLE AS weather_score, 0 AS loc
        round_even((hrs * 0.9::DOUBLE) * 10, 0) / 10 AS suggested_staff_hours_min,
        round_even((hrs * 1.1::DOUBLE) * 10, 0) / 10 AS suggested_staff_hours_max
 FROM h"""
-
-
-def generate_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A seeded synthetic panel over the curated panel's venue-week grid.
-
-    Every venue gets every Sunday of the panel's date range, with values
-    drawn from the known generating process: a load-test input the same
-    shape and size as the real panel, on which model accuracy can be judged
-    against known demand drivers.
-    """
-    grid = reports.weekly_spine(load_panel(spark, tables_dir, []))
-    return generate.generate_panel(grid)

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from panelcast.operators.generate import generate_panel
+from tests.panel_generator import generate_panel
 from panelcast.operators.reports import weekly_spine
 from tests.fixtures import tiny_panel
 

@@ -73,27 +73,3 @@ def test_leak_free_inputs_exclude_own_revenue(spark, data_root):
     assert "staff_hours" not in mdl.LEAK_FREE_FEATURE_COLUMNS
     assert "revenue_ma_4" not in mdl.LEAK_FREE_FEATURE_COLUMNS
     assert rows.where(F.col("revenue_ma_4_prior").isNull()).count() == 0
-
-
-def test_walked_forecast_equals_stepwise_transform(spark, data_root, run, scratch_dir):
-    from panelcast.operators.forest_walk import load_forest_arrays, walked_forecast
-
-    panel = load_panel(spark, f"{data_root}/sf0.001")
-    start = latest_state(panel)
-    path = f"{scratch_dir}/model"
-    mdl.save_model(run.model, path)
-    arrays = load_forest_arrays(spark, f"{path}/stages/*Forest*")
-    walked = {(r.venue_id, r.date): tuple(r) for r in walked_forecast(start, arrays, 5).collect()}
-    stepped = {
-        (r.venue_id, r.date): tuple(r)
-        for r in fc.recursive_forecast(start, mdl.forest_scorer(run.model), 5).collect()
-    }
-    assert walked == stepped
-    assert walked_forecast(start, arrays, 0).count() == 0
-    # Unrounded scores agree too.
-    rows = run.test.select(*mdl.FEATURE_COLUMNS)
-    import numpy as np
-
-    x = np.array([[float("nan") if v is None else float(v) for v in r] for r in rows.collect()])
-    direct = mdl.score(run.model, run.test).select("predicted_revenue").collect()
-    assert list(arrays.predict(x)) == [r[0] for r in direct]

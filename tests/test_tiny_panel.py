@@ -242,14 +242,16 @@ def test_example_venue_and_drilldowns(spark):
     assert ape[2] == pytest.approx(1e6)
 
 
-def test_split_distributed_ranking_matches_single_task(spark, data_root, monkeypatch):
+def test_split_matches_a_sorted_list(spark, data_root):
     from panelcast.plans.panel_reports import load_panel
 
     complete = feat.drop_incomplete(feat.panel_features(load_panel(spark, f"{data_root}/sf0.001")))
-    single = sorted(tuple(r) for r in split.chronological_split(complete).collect())
-    monkeypatch.setattr(split, "SINGLE_TASK_RANK_ROWS", 0)
-    spread = sorted(tuple(r) for r in split.chronological_split(complete).collect())
-    assert single == spread
+    for fraction in (0.0, 0.37, 0.8, 1.0):
+        rows = split.chronological_split(complete, fraction).collect()
+        ordered = sorted(rows, key=lambda r: (r.date, r.venue_id))
+        trained = int(fraction * len(rows))
+        assert [r.is_test for r in ordered] == [i >= trained for i in range(len(rows))]
+    assert split.chronological_split(complete.limit(0)).count() == 0
 
 
 def test_running_totals_positions(spark):
