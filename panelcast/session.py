@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import zipfile
 
@@ -53,14 +54,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has somewhere to write.
 
     A folder the cluster names in ``spark.checkpoint.dir`` is always used
-    as it is. Only when none is named does this set one, under the session's
-    warehouse folder, which a cluster keeps on shared storage.
+    as it is. Without one, a session in one process uses a folder under its
+    warehouse; any other fails, as its executors need shared storage.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "so that jobs can cut lineage and store tables"
+            )
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         path = f"{warehouse}/_panelcast_checkpoints"
     spark.sparkContext.setCheckpointDir(path)
@@ -68,18 +74,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, or raise when none is set."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = ensure_checkpoint_dir(spark)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "so that jobs can cut lineage and store tables"
-        )
-    return path
+    """The folder named in the session, or the one that ``ensure_checkpoint_dir`` finds."""
+    return spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
 
 
 def store_root(spark: SparkSession) -> str:
