@@ -20,7 +20,7 @@ MAGIC = "WARC/1.0\r\n"
 BREAK = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 DATE = "1970-01-01T00:00:00Z"
-#: Revisits that are broadcast at most; more are joined by a shuffle.
+#: Keys that are broadcast at most; more are joined by a shuffle.
 MAX_BROADCAST = 100_000
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -41,6 +41,11 @@ def base32_sha1(payload: Column) -> Column:
     return F.array_join(eights, "")
 
 
+def _sent(keys: DataFrame) -> DataFrame:
+    """Checkpointed ``keys``, broadcast if they are few, so that the payloads needn't be shuffled."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST else keys
+
+
 def records(pages: DataFrame) -> DataFrame:
     """``record``: each page of (page_id, url, html) as a WARC record without its last break.
 
@@ -57,8 +62,7 @@ def records(pages: DataFrame) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    small = revisits.count() <= MAX_BROADCAST
-    joined = pages.join(F.broadcast(revisits) if small else revisits, "page_id", "left")
+    joined = pages.join(_sent(revisits), "page_id", "left")
     again = F.col("_origin").isNotNull()
     html = F.col("html")
     http = F.concat(
@@ -186,7 +190,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     found = _reached(placed.where("next IS NOT NULL")).checkpoint()
     fields = ["record_type", "record_id", "refers_to", "payload_bytes", "payload_digest"]
     whole = found.where("next <= end").select("file", "at", *fields)
-    return whole.unionByName(_joined(raw, placed, found.where("next > end")).select(*whole.columns))
+    broken = found.where("next > end")
+    if broken.isEmpty():
+        return whole
+    return whole.unionByName(_joined(raw, placed, broken).select(*whole.columns))
 
 
 def _joined(raw: DataFrame, placed: DataFrame, broken: DataFrame) -> DataFrame:
@@ -208,8 +215,8 @@ def _joined(raw: DataFrame, placed: DataFrame, broken: DataFrame) -> DataFrame:
     texts = raw.select(
         F.xxhash64("value").alias("_hash"), F.octet_length("value").cast("long").alias("_size"), "value"
     )
-    wanted = parts.select("_hash", "_size").distinct()
-    texts = texts.join(wanted, ["_hash", "_size"], "left_semi").dropDuplicates(["_hash", "_size"])
+    wanted = parts.select("_hash", "_size").distinct().checkpoint()
+    texts = texts.join(_sent(wanted), ["_hash", "_size"], "left_semi").dropDuplicates(["_hash", "_size"])
     content = F.array_join(
         F.transform(F.array_sort(F.collect_list(F.struct("at", "value"))), lambda x: x["value"]), MAGIC
     )
