@@ -22,6 +22,7 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 DATE = "1970-01-01T00:00:00Z"
 #: Keys that are broadcast at most; more are joined by a shuffle.
 MAX_BROADCAST = 100_000
+JUMPS_PER_TASK = 500_000
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -136,17 +137,19 @@ def _reached(candidates: DataFrame) -> DataFrame:
 
     Each round doubles both the jumps and the length of the chain that is known.
     """
+    # The tables are slim, so a task takes many rows instead of leaving many small files.
+    parts = 1 + candidates.count() // JUMPS_PER_TASK
     jumps = candidates.select("file", "at", "next")
-    known = candidates.where("at = 0").select("file", "at").checkpoint()
+    known = candidates.where("at = 0").select("file", "at").coalesce(parts).checkpoint()
     while True:
         further = known.join(jumps, ["file", "at"]).select("file", F.col("next").alias("at"))
-        more = further.checkpoint()
+        more = further.coalesce(parts).checkpoint()
         if more.isEmpty():
             return candidates.join(known.distinct(), ["file", "at"])
-        known = known.union(more).checkpoint()
+        known = known.union(more).coalesce(parts).checkpoint()
         ahead = jumps.select("file", F.col("at").alias("next"), F.col("next").alias("_next"))
         jumps = jumps.join(ahead, ["file", "next"]).select("file", "at", F.col("_next").alias("next"))
-        jumps = jumps.checkpoint()
+        jumps = jumps.coalesce(parts).checkpoint()
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
