@@ -40,15 +40,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents, so that sources have their target weights.
 
-    A document that the mix takes in part is taken whole.
+    A document that the mix takes in part is taken whole. Rows that share an id, or lack
+    one, are repeated equally often.
     """
     prepare_session(spark)
     shares = mixing.mix_sources(docs, queries.cyclic_weights(docs), share=1.5, max_epochs=2.0)
-    copies = shares.where("taken > 0").select(
-        "doc_id", F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_copies")
-    )
+    epochs = F.ceil(F.sum("taken") / F.sum("size")).cast("int")
+    copies = shares.where("size > 0").groupBy(F.col("doc_id").alias("_id")).agg(epochs.alias("_copies"))
     return (
-        docs.join(copies, "doc_id")
+        docs.join(copies.where("_copies > 0"), docs["doc_id"].eqNullSafe(copies["_id"]))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(*docs.columns)
     )

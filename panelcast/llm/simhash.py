@@ -275,6 +275,12 @@ def near_duplicate_groups(
 
 
 def keep_one_of_each(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id stands for its group: the smallest."""
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi")
+    """One row of ``docs`` for each group: that with the smallest id.
+
+    Rows that share this id count as copies, and one of them stays. Rows without an id can't
+    stand for a group; all of them stay.
+    """
+    first = groups.where(F.col(id_col) == F.col("component_id")).groupBy(id_col).count()
+    single = docs.join(first.where("count = 1"), id_col, "left_semi")
+    repeated = docs.join(first.where("count > 1"), id_col, "left_semi").dropDuplicates([id_col])
+    return single.union(repeated).union(docs.where(F.col(id_col).isNull()))
