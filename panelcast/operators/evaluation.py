@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.cleaning import nan_to_null
+from panelcast.functions.cleaning import clean_venue_id, nan_to_null
 from panelcast.functions.staffing import staffing_band_columns
 
 # Added to the actual revenue in percentage-error denominators.
@@ -52,22 +52,22 @@ def with_abs_pct_error(scored: DataFrame) -> DataFrame:
     return scored.withColumn("abs_pct_error", abs_pct_error_column())
 
 
+def error_aggregates(actual: str, predicted: str) -> list[Column]:
+    """MAE, RMSE and MAPE as aggregates. The MAPE divides by the actual, not its absolute value."""
+    e = F.col(actual) - F.col(predicted)
+    return [
+        F.avg(F.abs(e)).alias("mae"),
+        F.sqrt(F.avg(e * e)).alias("rmse"),
+        (F.lit(100.0) * F.avg(F.abs(e / (F.col(actual) + F.lit(MAPE_EPSILON))))).alias("mape"),
+    ]
+
+
 def error_metrics(
     scored: DataFrame, actual: str = "revenue", predicted: str = "predicted_revenue"
 ) -> DataFrame:
-    """One row: n, MAE, RMSE and MAPE over rows with both values present.
-
-    The MAPE divides by the actual itself (not its absolute value).
-    """
-    y, p = F.col(actual), F.col(predicted)
-    both = scored.where(y.isNotNull() & p.isNotNull())
-    e = y - p
-    return both.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(F.abs(e)).alias("mae"),
-        F.sqrt(F.avg(e * e)).alias("rmse"),
-        (F.lit(100.0) * F.avg(F.abs(e / (y + F.lit(MAPE_EPSILON))))).alias("mape"),
-    )
+    """One row: n, MAE, RMSE and MAPE over rows with both values present."""
+    both = scored.where(F.col(actual).isNotNull() & F.col(predicted).isNotNull())
+    return both.agg(F.count(F.lit(1)).alias("n"), *error_aggregates(actual, predicted))
 
 
 def mape_by_venue(scored: DataFrame) -> DataFrame:
@@ -232,6 +232,30 @@ def forecast_staffing(forecasts: DataFrame) -> DataFrame:
     return with_band(forecasts)
 
 
+def forecast_follow_up(forecasts: DataFrame, panel: DataFrame) -> DataFrame:
+    """Saved forecasts beside the week's actual figures, where the panel has the week.
+
+    Venue ids of forecasts are cleaned like those of the panel. Each of several forecasts of
+    a week gives a row.
+    """
+    asked = forecasts.select(
+        "forecast_id", "date", clean_venue_id("venue_id").alias("venue_id"), "predicted_revenue"
+    )
+    actual = panel.select("date", "venue_id", "revenue", "staff_hours")
+    rows = with_abs_pct_error(with_staff_gap(asked.join(actual, ["date", "venue_id"])))
+    return rows.select(
+        "forecast_id",
+        "date",
+        "venue_id",
+        "revenue",
+        "staff_hours",
+        "predicted_revenue",
+        "abs_pct_error",
+        "suggested_staff_hours_centre",
+        "staff_gap",
+    )
+
+
 def forecast_summary(forecasts: DataFrame) -> DataFrame:
     banded = with_band(forecasts)
     return (

@@ -85,10 +85,13 @@ def latest_per_venue_week(candidates: DataFrame) -> DataFrame:
     )
 
 
-def feed_to_candidates(accepted: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Shape accepted feed records as panel candidates."""
+def feed_to_candidates(
+    accepted: DataFrame, columns: list[str] | None = None, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Shape accepted feed records as panel candidates; ``extra`` names more feed columns."""
     return accepted.select(
         *panel_subset(columns),
+        *extra,
         "loaded_at",
         F.lit(0).alias("from_update"),
         F.col("record_id").alias("source_id"),
@@ -96,15 +99,18 @@ def feed_to_candidates(accepted: DataFrame, columns: list[str] | None = None) ->
     )
 
 
-def curate_panel_state(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def curate_panel_state(
+    raw: DataFrame, columns: list[str] | None = None, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """The panel with provenance: one accepted record per venue-week.
 
     ``columns`` limits the panel columns carried (keys always are), so that a
-    report needing two measures reads two measures from the feed.
+    report needing two measures reads two measures from the feed. ``extra`` names feed columns
+    to keep beside them, as the kept record delivered them.
     """
     checked = with_reason(clean_records(raw))
     accepted = checked.where(F.col("reason").isNull())
-    return latest_per_venue_week(feed_to_candidates(accepted, columns))
+    return latest_per_venue_week(feed_to_candidates(accepted, columns, extra))
 
 
 def panel_from_state(state: DataFrame) -> DataFrame:
@@ -113,9 +119,11 @@ def panel_from_state(state: DataFrame) -> DataFrame:
     return state.where(~F.col("is_deleted")).select(*kept)
 
 
-def curate_panel(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def curate_panel(
+    raw: DataFrame, columns: list[str] | None = None, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Raw feed to the panel, one row per venue-week (all nine columns by default)."""
-    return panel_from_state(curate_panel_state(raw, columns))
+    return panel_from_state(curate_panel_state(raw, columns, extra))
 
 
 def quarantine(raw: DataFrame) -> DataFrame:

@@ -26,9 +26,12 @@ from panelcast.sources.schemas import FEATURE_COLUMNS, LEAK_FREE_FEATURE_COLUMNS
 NUM_TREES = 300
 MAX_DEPTH = 10
 SEED = 42
-MAX_BINS = 32
+MAX_BINS = 128
 # Memory for split statistics per pass: more nodes per pass, fewer passes.
 MAX_MEMORY_MB = 1024
+# Training rows in a partition, and the fewest partitions.
+ROWS_PER_PARTITION = 250_000
+MIN_PARTITIONS = 8
 LABEL = "revenue"
 PREDICTION = "predicted_revenue"
 VECTOR = "features_vector"
@@ -97,14 +100,12 @@ def train(
 
 
 def training_layout(rows: DataFrame) -> DataFrame:
-    """Spread training rows over a fixed number of partitions in a fixed order.
+    """Spread training rows over partitions in a fixed order.
 
-    Small inputs are otherwise coalesced into a single partition, which trains
-    on one core; a fixed hash layout and order also make the bootstrap samples,
-    and so the fitted forest, repeatable for a given input.
+    The rows alone decide how many partitions there are. Bootstrap samples follow
+    the layout, so one input gives the same forest on any cluster.
     """
-    spark = rows.sparkSession
-    n = max(spark.sparkContext.defaultParallelism, 1)
+    n = max(MIN_PARTITIONS, -(-rows.count() // ROWS_PER_PARTITION))
     return rows.repartition(n, "venue_id", "date").sortWithinPartitions("venue_id", "date")
 
 
@@ -128,13 +129,13 @@ def holdout_predictions(run: TrainingRun) -> DataFrame:
     ).withColumns(staffing_band_columns(PREDICTION))
 
 
-def holdout_metrics(run: TrainingRun) -> DataFrame:
-    """n_train, n_test and the error of the test predictions."""
+def holdout_metrics(run: TrainingRun, predictions: DataFrame | None = None) -> DataFrame:
+    """n_train, n_test and the error of the test predictions, stored ones if given."""
     counts = run.split.agg(
         F.count(F.when(~F.col("is_test"), 1)).alias("n_train"),
         F.count(F.when(F.col("is_test"), 1)).alias("n_test"),
     )
-    metrics = error_metrics(run.predictions).drop("n")
+    metrics = error_metrics(run.predictions if predictions is None else predictions).drop("n")
     return counts.crossJoin(metrics)
 
 

@@ -63,6 +63,10 @@ def weather_effect(panel: DataFrame) -> DataFrame:
     return mean_revenue_by(panel, "weather_score").orderBy("weather_score")
 
 
+def region_effect(panel: DataFrame) -> DataFrame:
+    return mean_revenue_by(panel, "region_code").orderBy("region_code")
+
+
 def venue_variation(panel: DataFrame) -> DataFrame:
     """Per venue: rows, mean, sample deviation and coefficient of variation."""
     out = panel.groupBy("venue_id").agg(

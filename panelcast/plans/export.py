@@ -20,6 +20,7 @@ from panelcast.plans.modelling import (
     forecast_from_saved_model,
     model_path,
     train_and_evaluate_job,
+    training_run,
 )
 from panelcast.plans.panel_sql import CURATED_PANEL_CTE
 from panelcast.plans.score_reports import FORECASTS_CTE, SCORED_WEEKS_CTE
@@ -44,6 +45,7 @@ from panelcast.sources.tables import (
 PANEL_FILE = "venue_weekly_data"
 SCORED_FILE = "test_predictions_with_staffing"
 FORECAST_FILE = "future_forecasts_with_staffing"
+IMPORTANCE_FILE = "feature_importance"
 
 
 def export_dashboard(
@@ -114,6 +116,19 @@ UNION ALL SELECT 'test_predictions_with_staffing', (SELECT count(*) FROM scored)
 UNION ALL SELECT 'future_forecasts_with_staffing', (SELECT count(*) FROM forecasts)"""
 
 
+def export_importances(importances: DataFrame, out_dir: str) -> DataFrame:
+    """Write the inputs' importances as one CSV file, largest first, and return its rows."""
+    path = f"{out_dir}/{IMPORTANCE_FILE}"
+    ordered = importances.repartition(1).sortWithinPartitions("rank")  # a row for each input
+    write_csv(ordered.select("feature", "importance"), path)
+    return read_panel_csv(importances.sparkSession, path, "feature string, importance double")
+
+
+def feature_importance_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = store_for(spark, tables_dir, "feature_importance_export")
+    return export_importances(mdl.feature_importance(training_run(spark, tables_dir)), store)
+
+
 def notebook_reports(
     panel: DataFrame, raw: DataFrame, scored: DataFrame, forecasts: DataFrame
 ) -> dict[str, DataFrame]:

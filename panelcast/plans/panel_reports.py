@@ -7,6 +7,8 @@ result in DuckDB.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import features as feat
@@ -61,6 +63,29 @@ SELECT weather_score, count(*) AS n_weeks, avg(revenue) AS avg_revenue
 FROM panel WHERE weather_score IS NOT NULL GROUP BY weather_score"""
 
 
+def region_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean weekly revenue per trading region, every venue-week counted once."""
+    raw = read_venue_weeks(spark, tables_dir)
+    return reports.region_effect(ingest.curate_panel(raw, ["revenue"], ("region_code",)))
+
+
+REGION_EFFECT_SQL = """WITH
+cleaned AS (
+  SELECT record_id, date, loaded_at, region_code,
+         upper(trim(venue_id, ' ' || chr(9) || chr(10) || chr(13))) AS venue_id,
+         CASE WHEN isnan(revenue) THEN NULL ELSE revenue END AS revenue
+  FROM venue_weeks
+),
+kept AS (
+  SELECT region_code, revenue FROM cleaned
+  WHERE dayofweek(date) = 0 AND regexp_full_match(venue_id, 'V[0-9]+') AND revenue IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY venue_id, date
+                             ORDER BY loaded_at DESC, record_id DESC) = 1
+)
+SELECT region_code, count(*) AS n_weeks, avg(revenue) AS avg_revenue
+FROM kept WHERE region_code IS NOT NULL GROUP BY region_code"""
+
+
 def venue_variation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.venue_variation(load_panel(spark, tables_dir, ["revenue"]))
 
@@ -145,8 +170,13 @@ SELECT venue_id, date,
 FROM panel"""
 
 
-def weekly_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.weekly_spine(load_panel(spark, tables_dir, []))
+def weekly_spine(
+    spark: SparkSession,
+    tables_dir: str,
+    start_date: dt.date | str | None = None,
+    end_date: dt.date | str | None = None,
+) -> DataFrame:
+    return reports.weekly_spine(load_panel(spark, tables_dir, []), start_date, end_date)
 
 
 WEEKLY_SPINE_SQL = f"""WITH {CURATED_PANEL_CTE},
@@ -309,9 +339,11 @@ SELECT venue_id, d AS date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS I
 FROM n"""
 
 
-def naive_recursive_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def naive_recursive_forecast(
+    spark: SparkSession, tables_dir: str, horizon: int = fc.HORIZON
+) -> DataFrame:
     start = state.latest_state(load_panel(spark, tables_dir, STATE_INPUTS))
-    return fc.naive_recursive_forecast(start)
+    return fc.naive_recursive_forecast(start, horizon)
 
 
 def baseline_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import evaluation as ev
-from panelcast.sources.tables import read_forecast_scores, read_holdout_scores
+from panelcast.operators import ingest, upsert
+from panelcast.plans.ingest import MERGED_PANEL_CTE
+from panelcast.sources.tables import (
+    read_forecast_scores,
+    read_holdout_scores,
+    read_venue_week_updates,
+    read_venue_weeks,
+)
 
 
 def load_scored_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,8 +194,10 @@ EXAMPLE_VENUE_SQL = f"""WITH {SCORED_WEEKS_CTE}
 SELECT venue_id FROM example"""
 
 
-def venue_actual_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.venue_actual_vs_predicted(load_scored_weeks(spark, tables_dir))
+def venue_actual_vs_predicted(
+    spark: SparkSession, tables_dir: str, venue: str | None = None
+) -> DataFrame:
+    return ev.venue_actual_vs_predicted(load_scored_weeks(spark, tables_dir), venue)
 
 
 VENUE_ACTUAL_VS_PREDICTED_SQL = f"""WITH {SCORED_WEEKS_CTE}
@@ -197,8 +206,10 @@ FROM scored WHERE venue_id = (SELECT venue_id FROM example)
 ORDER BY date, score_id"""
 
 
-def latest_staffing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.latest_staffing(load_scored_weeks(spark, tables_dir))
+def latest_staffing(
+    spark: SparkSession, tables_dir: str, venue: str | None = None
+) -> DataFrame:
+    return ev.latest_staffing(load_scored_weeks(spark, tables_dir), venue)
 
 
 LATEST_STAFFING_SQL = f"""WITH {SCORED_WEEKS_CTE}
@@ -208,8 +219,10 @@ FROM band WHERE venue_id = (SELECT venue_id FROM example)
 ORDER BY date DESC, score_id DESC LIMIT 10"""
 
 
-def recent_staffing_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.recent_staffing_band(load_scored_weeks(spark, tables_dir))
+def recent_staffing_band(
+    spark: SparkSession, tables_dir: str, venue: str | None = None
+) -> DataFrame:
+    return ev.recent_staffing_band(load_scored_weeks(spark, tables_dir), venue)
 
 
 RECENT_STAFFING_BAND_SQL = f"""WITH {SCORED_WEEKS_CTE},
@@ -220,8 +233,10 @@ SELECT score_id, date, staff_hours, suggested_staff_hours_min, suggested_staff_h
 FROM r ORDER BY date, score_id"""
 
 
-def venue_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.venue_drilldown(load_scored_weeks(spark, tables_dir))
+def venue_drilldown(
+    spark: SparkSession, tables_dir: str, venue: str | None = None
+) -> DataFrame:
+    return ev.venue_drilldown(load_scored_weeks(spark, tables_dir), venue)
 
 
 VENUE_DRILLDOWN_SQL = f"""WITH {SCORED_WEEKS_CTE}
@@ -273,8 +288,10 @@ SELECT venue_id, count(DISTINCT date) AS weeks, avg(predicted_revenue) AS avg_fu
 FROM fband GROUP BY venue_id"""
 
 
-def venue_forecast_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.venue_forecast_series(load_forecasts(spark, tables_dir))
+def venue_forecast_series(
+    spark: SparkSession, tables_dir: str, venue: str | None = None
+) -> DataFrame:
+    return ev.venue_forecast_series(load_forecasts(spark, tables_dir), venue)
 
 
 VENUE_FORECAST_SERIES_SQL = f"""WITH {FORECASTS_CTE},
@@ -282,3 +299,19 @@ pick AS (SELECT venue_id FROM forecasts ORDER BY date, venue_id LIMIT 1)
 SELECT forecast_id, date, venue_id, predicted_revenue FROM forecasts
 WHERE venue_id = (SELECT venue_id FROM pick)
 ORDER BY date, forecast_id"""
+
+
+def forecast_follow_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved forecasts against the takings delivered since, corrections included."""
+    feed = ingest.curate_panel_state(read_venue_weeks(spark, tables_dir))
+    merged = upsert.merge_updates(feed, read_venue_week_updates(spark, tables_dir))
+    return ev.forecast_follow_up(load_forecasts(spark, tables_dir), ingest.panel_from_state(merged))
+
+
+FORECAST_FOLLOW_UP_SQL = f"""WITH {MERGED_PANEL_CTE}, {FORECASTS_CTE}
+SELECT f.forecast_id, p.date, p.venue_id, p.revenue, p.staff_hours, f.predicted_revenue,
+       abs(p.revenue - f.predicted_revenue) / (abs(p.revenue) + 0.000001) AS abs_pct_error,
+       f.suggested_staff_hours_centre,
+       p.staff_hours - f.suggested_staff_hours_centre AS staff_gap
+FROM fband f JOIN panel p
+  ON p.date = f.date AND p.venue_id = upper(trim(f.venue_id, ' ' || chr(9) || chr(10) || chr(13)))"""

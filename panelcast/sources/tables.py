@@ -62,7 +62,7 @@ def read_forecast_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_panel_csv(
-    spark: SparkSession, path: str, schema: T.StructType = schemas.PANEL
+    spark: SparkSession, path: str, schema: T.StructType | str = schemas.PANEL
 ) -> DataFrame:
     """Read a panel (or results) CSV with a header; malformed rows fail."""
     return (
