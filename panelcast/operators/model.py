@@ -26,7 +26,8 @@ from panelcast.sources.schemas import FEATURE_COLUMNS, LEAK_FREE_FEATURE_COLUMNS
 NUM_TREES = 300
 MAX_DEPTH = 10
 SEED = 42
-MAX_BINS = 128
+# More bins give more candidate splits, and a slower fit.
+MAX_BINS = 32
 # Memory for split statistics per pass: more nodes per pass, fewer passes.
 MAX_MEMORY_MB = 1024
 # Training rows in a partition, and the fewest partitions.
