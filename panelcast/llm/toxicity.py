@@ -5,8 +5,9 @@ small transducers read them side by side, composed into one machine. For each in
 it tells whether it is aimed at someone, negated, or only reported. A
 document's score is a logistic function of the weights matched in each of these ways.
 
-The vocabulary of insults has a general English part. Labelled documents add words and
-beginnings of words that toxic texts use far more than others, and weigh the ways of matching.
+The vocabulary of insults has a general part in English, German, French and Spanish. Labelled
+documents add words and beginnings of words that toxic texts use far more than others, and
+weigh the ways of matching.
 """
 
 from __future__ import annotations
@@ -30,7 +31,13 @@ OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 
 INSULTS = (
     "idiot idiots moron morons stupid imbecile loser losers scum trash garbage pathetic worthless "
-    "disgusting clown clowns bastard bitch asshole filth vermin retard retarded dumbass scumbag"
+    "disgusting clown clowns bastard bitch asshole filth vermin retard retarded dumbass scumbag "
+    "dumm dummkopf trottel depp arschloch abschaum versager vollidiot schwachkopf widerlich "
+    "erbärmlich wertlos müll dreck mistkerl hurensohn schlampe wichser ekelhaft "
+    "idiote imbécile crétin débile abruti connard connasse salaud salope ordure minable "
+    "pathétique stupide dégoûtant racaille bouffon enfoiré "
+    "idiota imbécil estúpido estúpida tonto tonta basura escoria patético perdedor asqueroso "
+    "inútil cabrón gilipollas pendejo puta mierda payaso cretino"
 ).split()
 THREATS = "kill hurt destroy beat murder strangle stab shoot burn töten tuer matar".split()
 TARGETS = (
@@ -181,7 +188,7 @@ def learn_insults(texts: DataFrame, max_entries: int = MAX_ENTRIES) -> list[tupl
         .where("n >= 4")
         .checkpoint()
     )
-    chance = log(counted.count() + 1) + 3
+    chance = log(counted.count() + 1)
     p = F.least(F.col("bad") / F.col("n"), F.lit(1 - 1e-9))
     surprise = F.col("n") * (p * F.log(p / share) + (1 - p) * F.log((1 - p) / (1 - share)))
     found = (
