@@ -106,6 +106,7 @@ def later_copies(
             .join(start, ["doc", "first"])
             .join(end, ["doc", "last"])
             .select("doc", "first", "last", F.xxhash64("size", "_head", "_tail").alias("name"))
+            .checkpoint()  # else the plan, and the driver's memory, hold the joins of all levels
         )
         named = here if named is None else named.union(here)
         if 2 * step <= longest:
