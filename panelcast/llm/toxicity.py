@@ -161,8 +161,9 @@ def learn_insults(texts: DataFrame, max_entries: int = MAX_ENTRIES) -> list[tupl
     word = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0))
     long_words = F.filter(word, lambda w: F.length(w) >= 8)
     least = F.array_min(F.transform(long_words, lambda w: F.xxhash64(w)))
-    texts = texts.withColumn("_least", F.coalesce(least, F.xxhash64("text"))).dropDuplicates(
-        ["label", "_least"]
+    # The first text by code points stands for its copies, so that reruns agree.
+    texts = texts.groupBy("label", F.coalesce(least, F.xxhash64("text")).alias("_least")).agg(
+        F.min("text").alias("text")
     )
     entries = F.flatten(
         F.transform(
