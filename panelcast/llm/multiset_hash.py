@@ -25,8 +25,10 @@ _SKETCH_MOD = 1 << 16
 # Two sketch lanes share a long, 32 bits apart.
 _PAIR = (1 << 32) + 1
 
-#: Up to three words, the unit of the sketch.
-WORD_GROUP = r"[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+[^\x20\x09-\x0D]+){0,2}"
+_WORD = r"[^\x20\x09-\x0D]++"
+#: The unit of the sketch: a word with up to two that follow it. One starts at every word, so
+#: that an inserted or deleted word changes only the groups around it.
+WORD_GROUP = rf"(?=({_WORD}(?:[\x20\x09-\x0D]++{_WORD}){{0,2}})){_WORD}"
 
 
 def fingerprint_vectors(texts: DataFrame, keys: list[str], text_col: str) -> DataFrame:
@@ -37,7 +39,7 @@ def fingerprint_vectors(texts: DataFrame, keys: list[str], text_col: str) -> Dat
     empty paragraph and no word groups.
     """
     paragraph = F.explode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1))
-    groups = F.regexp_extract_all("_paragraph", F.lit(WORD_GROUP), F.lit(0))
+    groups = F.regexp_extract_all("_paragraph", F.lit(WORD_GROUP), F.lit(1))
     units = (
         texts.select(*keys, paragraph.alias("_paragraph"))
         # The paragraph itself comes first, then its word groups.

@@ -73,6 +73,20 @@ def test_fingerprints_ignore_paragraph_order_and_add_up(spark):
     assert got[1].seal == [(a + b) % 2**32 for a, b in zip(got[3].seal, got[4].seal)]
 
 
+def test_one_more_word_changes_few_word_groups(spark):
+    words = [f"word{i}" for i in range(150)]
+    rows = [(1, " ".join(words)), (2, " ".join(["new", *words])), (3, " ".join(words[:70] + words[71:]))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    prints = multiset_hash.fingerprint_vectors(df, ["doc_id"], "text")
+    way = multiset_hash.direction(F.col("units"), F.col("sketch")).alias("way")
+    ways = prints.select("doc_id", "units", way)
+    first = ways.where("doc_id = 1").select(F.col("way").alias("first"))
+    got = ways.crossJoin(first).withColumn("near", multiset_hash.likeness(F.col("way"), F.col("first")))
+    found = {r.doc_id: (r.units, r.near) for r in got.collect()}
+    assert [found[i][0] for i in (1, 2, 3)] == [150, 151, 149]
+    assert min(near for _, near in found.values()) > 0.9
+
+
 def test_edited_texts_take_the_next_documents_start(spark):
     texts = ["one two three four five six", None, "one two three four five six", "\U0001f600é" * 9, "z"]
     rows = multiset_hash.compare_edits(docs(spark, texts)).orderBy("doc_id").collect()
