@@ -4,7 +4,9 @@ Three kinds of secret are certain enough to report on their own: a value
 assigned to a telling name, an access key id, and a long hexadecimal run. The
 parts of a multipart credential (account identifier, opaque secret, endpoint)
 are weak evidence alone. They are joined as intervals: a weak part is reported
-only when its complements start within ``reach`` code points of it.
+only when its complements share its scope. Lines of one block, which blank lines end, are
+one scope, as settings stand on lines of their own. On one line, and across blank lines, at
+most ``reach`` code points may lie between two parts.
 
 All of it is column expressions on one row: no row leaves its task, so neither
 hot sources nor repeated documents matter.
@@ -30,7 +32,8 @@ MIN_ASSIGNED = 12
 
 ENDPOINT = r"(?:https?|ftps?|wss?|s3|amqps?|redis|mysql|postgres(?:ql)?|mongodb(?:\+srv)?)://[^\s\"'<>]+"
 IDENTIFIER = (
-    r"(?:client|account|user|tenant|access)[_-]?(?:id|name)?[\"']?\x20*[:=]\x20*[\"']?"
+    r"(?:access[_-]?key[_-]?id|(?:client|account|user|tenant|access)[_-]?(?:id|name)?)"
+    r"[\"']?\x20*[:=]\x20*[\"']?"
     r"[A-Za-z0-9@._-]{3,}"
 )
 OPAQUE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}+={0,2}"
@@ -39,17 +42,12 @@ WEAK = rf"(?i)(?:{ENDPOINT}|{IDENTIFIER}|{OPAQUE})"
 KINDS = [*CERTAIN, "identifier", "secret", "endpoint"]
 
 REACH = 200
+#: The end of a line, with any blank lines after it.
+LINE_END = r"\n\s*"
+_LINE, _BLANK = len(KINDS), len(KINDS) + 1
 _BLOCK = 512
 
 
-def _neighbours(reach: int) -> int:
-    """The most parts that start within ``reach`` on one side of a part.
-
-    There are four patterns, and matches of one don't overlap and have 7 characters or more.
-    """
-    return 4 * (reach // 7 + 1)
-
-
 def _running(lengths: Column) -> Column:
     """Start of each hit of one block, and where the block ends, counted from its first gap."""
     start = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<int>)").alias("starts"))
@@ -123,6 +121,41 @@ def _weak_kind(hit: Column) -> Column:
     )
 
 
+def _slim(hits: Column) -> Column:
+    return F.transform(
+        hits, lambda x: F.struct(x["start"], x["kind"].cast("int").alias("kind"), x["end"])
+    )
+
+
+def _placed(text: Column, parts: Column) -> Column:
+    """The parts with the numbers of their line and block."""
+    ends = F.transform(
+        _hits(text, LINE_END, _LINE),
+        lambda x: x.withField("kind", F.when(x["found"].rlike(r"\n\s*\n"), _BLANK).otherwise(_LINE)),
+    )
+
+    def counted(marks: Column, least: int) -> Column:
+        """How many marks of kind ``least`` or above there are up to each mark."""
+        return _starts(
+            F.transform(
+                marks,
+                lambda x: F.struct(
+                    (x["kind"] >= least).cast("int").alias("gap"), F.lit(0).alias("own")
+                ),
+            )
+        )
+
+    def numbered(marks: Column) -> Column:
+        places = F.arrays_zip(
+            marks.alias("part"),
+            counted(marks, _LINE).alias("line"),
+            counted(marks, _BLANK).alias("block"),
+        )
+        return F.filter(places, lambda x: x["part"]["kind"] < _LINE)
+
+    return bound(F.array_sort(F.concat(parts, _slim(ends))), numbered)
+
+
 def credential_spans(
     docs: DataFrame, text_col: str = "text", reach: int = REACH, name: str = "spans"
 ) -> DataFrame:
@@ -130,14 +163,13 @@ def credential_spans(
 
     ``start`` and ``end`` count code points, ``end`` exclusive; ``kind`` indexes
     ``KINDS``; spans are ordered by start, then kind. An identifier needs a
-    secret in reach, a secret an identifier, an endpoint both; assigned values
+    secret in its scope, a secret an identifier, an endpoint both; assigned values
     and hexadecimal runs count as secrets, access keys as identifiers. Weak
     parts that overlap a certain span are left out. Null and empty texts have
     no spans; repeated rows each keep theirs. Other columns stay as they are; a column
     called ``name`` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    n = _neighbours(reach)
     kinds = list(CERTAIN.values())
     certain = [_hits(text, pattern, k) for k, pattern in enumerate(kinds)]
     certain[0] = F.filter(
@@ -150,37 +182,51 @@ def credential_spans(
         ),
         lambda x: x["kind"].isNotNull(),
     )
-    slim = F.transform(
-        F.concat(*certain, weak),
-        lambda x: F.struct(x["start"], x["kind"].cast("int").alias("kind"), x["end"]),
+    # The text is kept apart, as ``name`` may be its column.
+    parts = docs.withColumns(
+        {"_scanned": text, name: F.array_sort(_slim(F.concat(*certain, weak)))}
     )
-    parts = docs.withColumn(name, F.array_sort(slim))
+    spans = F.col(name)
 
-    def kept(x: Column, i: Column) -> Column:
-        first = F.greatest(i + 1 - n, F.lit(1))
-        return bound(F.slice(F.col(name), first, F.lit(2 * n + 1)), lambda near: among(x, near))
+    def linked(placed: Column) -> Column:
+        def of(*kinds: int) -> Column:
+            return F.filter(placed, lambda x: x["part"]["kind"].isin(*kinds))
 
-    def among(x: Column, near: Column) -> Column:
-        def within(*wanted: int) -> Column:
-            return F.exists(
-                near,
-                lambda y: y["kind"].isin(*wanted) & (F.abs(y["start"] - x["start"]) <= reach),
+        lists = F.struct(
+            of(1, 3).alias("identifiers"), of(0, 2, 4).alias("secrets"), of(0, 1, 2).alias("certain")
+        )
+        return bound(
+            lists,
+            lambda known: F.transform(
+                F.filter(placed, lambda x: (x["part"]["kind"] < 3) | kept(x, known)),
+                lambda x: x["part"],
+            ),
+        )
+
+    def kept(x: Column, known: Column) -> Column:
+        def shares_scope(y: Column) -> Column:
+            between = F.greatest(
+                y["part"]["start"] - x["part"]["end"], x["part"]["start"] - y["part"]["end"]
             )
+            return (between <= reach) | ((x["block"] == y["block"]) & (x["line"] != y["line"]))
 
         overlaps = F.exists(
-            near, lambda y: (y["kind"] < 3) & (y["start"] < x["end"]) & (x["start"] < y["end"])
+            known["certain"],
+            lambda y: (y["part"]["start"] < x["part"]["end"]) & (x["part"]["start"] < y["part"]["end"]),
         )
-        identifier, secret = within(1, 3), within(0, 2, 4)
+        identifier = F.exists(known["identifiers"], shares_scope)
+        secret = F.exists(known["secrets"], shares_scope)
         complete = (
-            F.when(x["kind"] == 3, secret)
-            .when(x["kind"] == 4, identifier)
+            F.when(x["part"]["kind"] == 3, secret)
+            .when(x["part"]["kind"] == 4, identifier)
             .otherwise(identifier & secret)
         )
         return complete & ~overlaps
 
+    has_weak = F.exists(spans, lambda x: x["kind"] >= 3)
     return parts.withColumn(
-        name, F.filter(F.col(name), lambda x, i: F.when(x["kind"] < 3, True).otherwise(kept(x, i)))
-    )
+        name, F.when(has_weak, bound(_placed(F.col("_scanned"), spans), linked)).otherwise(spans)
+    ).drop("_scanned")
 
 
 def span_list(spans: Column) -> Column:

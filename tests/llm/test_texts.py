@@ -64,6 +64,21 @@ def test_weak_parts_need_their_complements(spark):
     ]
 
 
+def test_parts_of_one_scope_are_linked(spark):
+    opaque = "Zk3" + "aB1" * 12
+    settings = "colour = blue\n" * 40
+    texts = [
+        "aB1" * 101 + " user=bob",
+        f"user=bob\n{settings}{opaque}\n{settings}https://db.example.com/x",
+        f"user=bob\n{settings}\n{settings}{opaque}",
+        f"aws_access_key_id = ASIAMADEUPFORTEST\n{opaque}",
+    ]
+    rows = credentials.credential_spans(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [[credentials.KINDS[s.kind] for s in r.spans] for r in rows] == [
+        ["secret", "identifier"], ["identifier", "secret", "endpoint"], [], ["identifier", "secret"],
+    ]
+
+
 def test_fingerprints_ignore_paragraph_order_and_add_up(spark):
     rows = [(1, "a b\nc d e"), (2, "c d e\na b"), (3, "a b"), (4, "c d e"), (5, "a b\nc d")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
