@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import (
+    alignment,
     credentials,
     line_runs,
+    minhash,
     mixing,
     multiset_hash,
     packing,
     permutation_index,
+    phrases,
     quality,
     simhash,
     toxicity,
@@ -81,9 +84,9 @@ def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_runs.drop_repeated_lines(docs).select("doc_id", "text", "lines_removed")
 
 
-def tokenizer_file() -> str:
-    """The vocabulary for packing, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names; by default that for packing."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,3 +150,20 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest others of every twentieth vector."""
     vectors = read(spark, tables_dir, "embeddings")
     return permutation_index.nearest(vectors, F.col("vec_id") % 20 == 0)
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how usual their links are."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return alignment.align_tokenizers(read(spark, tables_dir, "documents"), *files)
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words belong together most."""
+    return phrases.collocations(read(spark, tables_dir, "documents"))
+
+
+def near_duplicate_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of texts that share four fifths of their word pairs."""
+    found = minhash.near_duplicate_sets(read(spark, tables_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

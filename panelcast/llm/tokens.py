@@ -26,7 +26,7 @@ _END = "\x00"
 _REMEMBERED = 600_000
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in the vocabulary: printable ones for themselves."""
     own = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in own]
@@ -40,7 +40,7 @@ class WordTokenizer:
         self.whole = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
-        letters, ranks = _byte_letters(), {}
+        letters, ranks = byte_letters(), {}
         special = {x.content for x in self.whole.get_added_tokens_decoder().values()}
         for token, i in vocabulary.items():
             if token not in special:
