@@ -165,6 +165,8 @@ def load_model(path: str) -> PipelineModel:
     try:
         return PipelineModel.load(path)
     except Exception as err:
+        if not any(sign in str(err) for sign in ("does not exist", "PATH_NOT_FOUND")):
+            raise
         raise FileNotFoundError(
             f"No trained model at {path}. Train the model first (train_and_evaluate)."
         ) from err
