@@ -28,6 +28,8 @@ SHINGLE_WORDS = 2
 #: Least intersection of two sets, in hundredths of their union.
 MIN_SIMILARITY = 80
 BANDS, ROWS = 40, 4
+#: Ids that are sent to all tasks at most.
+MAX_SENT = 1 << 20
 # Sets of one band that are compared with each other at a time.
 BLOCK = 1024
 # Standard deviations below the limit at which a signature still counts as near.
@@ -241,10 +243,11 @@ def near_duplicate_sets(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
     sketched = texts.select("node", _sketch(words)("text").alias("sketch"))
-    prints = sketched.select("node", "sketch.*").checkpoint()
+    prints = sketched.select("node", F.monotonically_increasing_id().alias("row"), "sketch.*").checkpoint()
     full = prints.where("size > 0")
-    named = full.groupBy("name").agg(F.min("node").alias("node")).where("node IS NOT NULL")
-    single = full.join(named, ["name", "node"]).dropDuplicates(["node"]).checkpoint()
+    first = full.where("node IS NOT NULL").groupBy("name")
+    named = first.agg(F.min("node").alias("node"), F.min_by("row", "node").alias("row")).checkpoint()
+    single = full.drop("node", "name").join(named.select("row", "node"), "row").drop("row").checkpoint()
 
     keyed = single.select("node", "size", F.posexplode("bands").alias("slot", "value"))
     shared = (
@@ -255,7 +258,9 @@ def near_duplicate_sets(
     members = (
         keyed.join(shared.drop("n"), ["slot", "value"]).where("node != centre.node").checkpoint()
     )
-    involved = members.select("node").union(members.select("centre.node")).distinct()
+    involved = members.select("node").union(members.select("centre.node")).distinct().checkpoint()
+    if involved.count() <= MAX_SENT:  # else the texts are shuffled to their ids
+        involved = F.broadcast(involved)
     whole = F.pandas_udf(lambda t: pd.Series([_as_bytes(shingle_set(x, words)) for x in t]), "binary")
     sets = (
         texts.join(involved, "node")
@@ -266,7 +271,7 @@ def near_duplicate_sets(
     links = _link_to_centres(members, sets, min_similarity).checkpoint()
     links = links.union(_link_across(members, links, single, sets, min_similarity))
 
-    by_name = named.join(connected_components(links), "node", "left").select(
+    by_name = named.drop("row").join(connected_components(links), "node", "left").select(
         "name", F.coalesce("component", "node").alias("component_id")
     )
     shown = [F.col("node").alias(id_col), F.col("size").cast("long").alias("n_shingles")]

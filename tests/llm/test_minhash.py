@@ -1,5 +1,7 @@
 """MinHash groups against all pairs of plain shingle sets."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -9,7 +11,7 @@ SCHEMA = "doc_id long, text string, size string, node int"
 
 
 def shingles(text):
-    words = (text or "").split()
+    words = re.findall("[^ \t-\r]+", text or "")
     return set(zip(words, words[1:])) if len(words) > 1 else {tuple(words)} - {()}
 
 
