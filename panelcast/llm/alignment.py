@@ -16,10 +16,12 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from uuid import uuid4
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +35,14 @@ MAX_SENT = 1 << 20
 #: Tokens of the first tokenizer that one lane merges.
 LANE = 256
 # Characters of text that are encoded and merged at a time.
-_CHUNK = 2_000_000
-_REMEMBERED = 1_000_000
+_CHUNK = 1_000_000
+# Links that are counted at a time.
+_LINKS = 1_000_000
+_REMEMBERED = 600_000
 # A space that isn't followed by a word: words can't be encoded one by one there.
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 _MARK = "▁"  # stands for a space in pieces
+SUMS = pa.schema([(c, pa.int64()) for c in ("row", "count_sum", "n_best", "link", "times")])
 SCHEMA = "row long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary"
 
 
@@ -63,6 +68,8 @@ class TokenPairs:
         self.names = [np.array([f"{i}{end}" for i in range(len(self.bytes_a))], object) for end in ",|"]
         self.names += [np.array([f"{i}{end}" for i in range(len(self.bytes_b))], object) for end in ",;"]
         self.by_word = not any(" " in p.replace(_MARK, " ").lstrip(" ") for p in pieces)
+        pairs = len(self.bytes_a) * len(self.bytes_b)
+        self.link_type = "<u4" if pairs <= 1 << 32 else "<i8"  # a link is a pair's number
         self.known: dict[str, tuple[bytes, bytes] | None] = {}
 
     def _whole(self, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -160,7 +167,7 @@ def _align(pairs: TokenPairs, rows: list[int], texts: list[str | None]) -> pd.Da
     first = [np.r_[0, np.cumsum([len(ids) for ids in side])] for side in zip(*encoded)]
     ends = [np.cumsum(sizes[ids]) for sizes, ids in zip(pairs.sizes, sides)]
     a, b = merge_ends(*ends, first[0][:-1])
-    links = (sides[0][a] * len(pairs.bytes_b) + sides[1][b]).astype("<i8")
+    links = (sides[0][a] * len(pairs.bytes_b) + sides[1][b]).astype(pairs.link_type)
     cuts = np.searchsorted(a, first[0])
     out = []
     for i, (row, (ids_a, ids_b)) in enumerate(zip(rows, encoded)):
@@ -187,10 +194,28 @@ def _aligned(byte_file: str, piece_file: str):
     return run
 
 
-def _link_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _some_links(batches: Iterator[pa.RecordBatch], link_type: str):
+    """Rows, the links of each and all their links, about ``_LINKS`` at a time.
+
+    The links are read in place, as a batch can hold many megabytes of them.
+    """
     for batch in batches:
-        link, n = np.unique(np.frombuffer(b"".join(batch["links"]), "<i8"), return_counts=True)
-        yield pd.DataFrame({"link": link, "n": n})
+        rows, links = batch.column("row").to_numpy(), batch.column("links").cast(pa.large_binary())
+        ends = np.frombuffer(links.buffers()[1], np.int64)[links.offset :][: len(rows) + 1]
+        ends = ends // np.dtype(link_type).itemsize
+        every = np.frombuffer(links.buffers()[2] or b"", link_type)
+        cuts = np.flatnonzero(np.diff((ends[1:] - ends[0]) // _LINKS)) + 1
+        for first, last in pairwise([0, *cuts, len(rows)]):
+            yield rows[first:last], np.diff(ends[first : last + 1]), every[ends[first] : ends[last]]
+
+
+def _link_counts(link_type: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, links in _some_links(batches, link_type):
+            link, n = np.unique(links, return_counts=True)
+            yield pa.record_batch([pa.array(link.astype(np.int64)), pa.array(n)], ["link", "n"])
+
+    return run
 
 
 def _sent(counts: DataFrame, limit: int) -> DataFrame:
@@ -201,26 +226,23 @@ def _sent(counts: DataFrame, limit: int) -> DataFrame:
     return counts.where(F.col("n") >= (1 << int(kept.min()) if len(kept) else 1 << 62))
 
 
-def _sums(sent: pd.DataFrame):
+def _sums(sent: pd.DataFrame, link_type: str):
     """Sums over the links of frequent pairs; the others' links, with their number."""
     sent = sent.sort_values("link")
-    keys = np.r_[sent["link"].to_numpy(np.int64), np.iinfo(np.int64).max]
+    keys = np.r_[sent["link"].to_numpy(), np.iinfo(link_type).max].astype(link_type)
     n, best = (np.r_[sent[c].to_numpy(np.int64), 0] for c in ("n", "best"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            links = np.frombuffer(b"".join(batch["links"]), "<i8")
-            row = np.repeat(batch["row"].to_numpy(), batch["n_groups"].to_numpy())
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, sizes, links in _some_links(batches, link_type):
             at = np.searchsorted(keys, links)
             known = keys[at] == links
-            bounds = np.r_[0, np.cumsum(batch["n_groups"].to_numpy())]
+            bounds = np.r_[0, np.cumsum(sizes)]
             total, good = (np.r_[0, np.cumsum(np.where(known, x[at], 0))][bounds] for x in (n, best))
-            yield pd.DataFrame(
-                {"row": batch["row"], "count_sum": np.diff(total), "n_best": np.diff(good), "link": None, "times": 0}
-            ).astype({"link": "Int64"})
-            rare = pd.DataFrame({"row": row[~known], "link": links[~known]})
+            sums = {"row": rows, "count_sum": np.diff(total), "n_best": np.diff(good)}
+            rare = pd.DataFrame({"row": np.repeat(rows, sizes)[~known], "link": links[~known].astype(np.int64)})
             rare = rare.groupby(["row", "link"], as_index=False).size().rename(columns={"size": "times"})
-            yield rare.assign(count_sum=0, n_best=0)[["row", "count_sum", "n_best", "link", "times"]]
+            for some in (pd.DataFrame(sums), rare):
+                yield pa.RecordBatch.from_pandas(some.reindex(columns=SUMS.names), SUMS, preserve_index=False)
 
     return run
 
@@ -248,26 +270,27 @@ def align_tokenizers(
     )
     path = f"{store_root(spark)}/alignment-{uuid4().hex}"
     aligned = numbered.mapInPandas(_aligned(byte_file, piece_file), f"id long, {SCHEMA}")
-    aligned.write.parquet(path)
+    aligned.write.option("compression", "zstd").parquet(path)
     rows = spark.read.parquet(path)
 
-    size_b = sentencepiece.SentencePieceProcessor(model_file=piece_file).get_piece_size()
-    counts = rows.select("links").mapInPandas(_link_counts, "link long, n long")
+    pairs = load(byte_file, piece_file)
+    size_b, link_type = len(pairs.bytes_b), pairs.link_type
+    counts = rows.select("row", "links").mapInArrow(_link_counts(link_type), "link long, n long")
     counts = counts.groupBy("link").agg(F.sum("n").alias("n")).withColumn("b", F.col("link") % size_b).checkpoint()
     most = counts.groupBy("b").agg(F.max("n").alias("most"))
     judged = counts.join(most, "b").select("link", "n", (F.col("n") == F.col("most")).cast("long").alias("best"))
     judged = judged.checkpoint()
     sent = _sent(judged, max_sent)
-    sums = rows.select("row", "n_groups", "links").mapInPandas(
-        _sums(sent.toPandas()), "row long, count_sum long, n_best long, link long, times long"
+    sums = rows.select("row", "links").mapInArrow(
+        _sums(sent.toPandas(), link_type), "row long, count_sum long, n_best long, link long, times long"
     )
     rare = judged.join(sent.select("link"), "link", "left_anti")
     total = (
         sums.join(rare, "link", "left")
         .groupBy("row")
         .agg(
-            F.sum(F.col("count_sum") + F.coalesce(F.col("times") * F.col("n"), F.lit(0))).alias("count_sum"),
-            F.sum(F.col("n_best") + F.coalesce(F.col("times") * F.col("best"), F.lit(0))).alias("n_best"),
+            F.sum(F.coalesce("count_sum", F.col("times") * F.col("n"))).alias("count_sum"),
+            F.sum(F.coalesce("n_best", F.col("times") * F.col("best"))).alias("n_best"),
         )
     )
     return rows.join(total, "row").select(
