@@ -29,11 +29,11 @@ SAMPLE_SHARE = 0.25
 #: Hundredths of a phrase's occurrences inside a longer one that make it a mere part of that.
 MOSTLY_INSIDE = 50
 TOP = 2000
-BITS = 1 << 26
+BITS = 1 << 25
 SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(SEPARATORS + b"\t", b"\n" * len(SEPARATORS) + b" ")
 # Characters of text that are counted together before their phrases leave Python.
-_CHUNK = 8_000_000
+_CHUNK = 1_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = pa.scalar(b" ", pa.large_binary())
 FIELDS = ["lang", "words", "phrase", "n"]
@@ -116,9 +116,13 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]
 def _counts(texts: DataFrame, now: np.ndarray, before: np.ndarray | None) -> DataFrame:
     """Exact counts of the phrases that ``now`` asks for, without those of ``before``."""
 
+    send = texts.sparkSession.sparkContext.broadcast
+    sent = [None if bitmap is None else send(bitmap) for bitmap in (now, before)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmaps = [None if bitmap is None else bitmap.value for bitmap in sent]
         for lang, some in _chunks(batches):
-            for words, _, n in _phrases(lang, some, LONGEST, now, before):
+            for words, _, n in _phrases(lang, some, LONGEST, *bitmaps):
                 rows, length = len(n), len(words)
                 phrase = pc.binary_join_element_wise(*words, _SPACE) if length > 1 else words[0]
                 if length == 1:
