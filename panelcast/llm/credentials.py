@@ -4,9 +4,10 @@ Three kinds of secret are certain enough to report on their own: a value
 assigned to a telling name, an access key id, and a long hexadecimal run. The
 parts of a multipart credential (account identifier, opaque secret, endpoint)
 are weak evidence alone. They are joined as intervals: a weak part is reported
-only when its complements share its scope. Lines of one block, which blank lines end, are
-one scope, as settings stand on lines of their own. On one line, and across blank lines, at
-most ``reach`` code points may lie between two parts.
+only when its complements share its scope. That is its block, which blank lines end, however
+long and on however many lines, and ``reach`` code points around the part, which may lie
+in the next block. One sorted sweep in each direction finds the nearest complements, so
+time grows in proportion to the parts.
 
 All of it is column expressions on one row: no row leaves its task, so neither
 hot sources nor repeated documents matter.
@@ -42,9 +43,11 @@ WEAK = rf"(?i)(?:{ENDPOINT}|{IDENTIFIER}|{OPAQUE})"
 KINDS = [*CERTAIN, "identifier", "secret", "endpoint"]
 
 REACH = 200
-#: The end of a line, with any blank lines after it.
-LINE_END = r"\n\s*"
-_LINE, _BLANK = len(KINDS), len(KINDS) + 1
+BLANK_LINES = r"\n\s*\n"
+_BLANK = len(KINDS)
+#: Kinds that each lane of the sweep follows.
+LANES = {"blank": (_BLANK,), "identifier": (1, 3), "secret": (0, 2, 4), "certain": (0, 1, 2)}
+_NONE = -(2**31) + 1
 _BLOCK = 512
 
 
@@ -127,33 +130,80 @@ def _slim(hits: Column) -> Column:
     )
 
 
-def _placed(text: Column, parts: Column) -> Column:
-    """The parts with the numbers of their line and block."""
-    ends = F.transform(
-        _hits(text, LINE_END, _LINE),
-        lambda x: x.withField("kind", F.when(x["found"].rlike(r"\n\s*\n"), _BLANK).otherwise(_LINE)),
-    )
+def _furthest(places: Column) -> Column:
+    """Running maxima of every lane, block by block: fast for very many parts."""
+    # A text without blank lines is one block, and still reaches further than a missing part.
+    least = F.struct(*[F.lit(_NONE + (lane == "blank")).alias(lane) for lane in LANES])
+    lanes = ", ".join(f"{lane}: int" for lane in LANES)
+
+    def none(kind: str) -> Column:
+        return F.expr(f"CAST(array() AS {kind})")
 
-    def counted(marks: Column, least: int) -> Column:
-        """How many marks of kind ``least`` or above there are up to each mark."""
-        return _starts(
-            F.transform(
-                marks,
-                lambda x: F.struct(
-                    (x["kind"] >= least).cast("int").alias("gap"), F.lit(0).alias("own")
-                ),
+    def within(top: Column, block: Column) -> Column:
+        def step(acc: Column, x: Column) -> Column:
+            higher = F.struct(*[F.greatest(acc["top"][k], x[k]).alias(k) for k in LANES])
+            return bound(
+                higher,
+                lambda h: F.struct(h.alias("top"), F.concat(acc["all"], F.array(h)).alias("all")),
             )
+
+        start = F.struct(top.alias("top"), none(f"array<struct<{lanes}>>").alias("all"))
+        return F.aggregate(block, start, step)
+
+    def over(acc: Column, at: Column) -> Column:
+        block = F.slice(places, at * _BLOCK + 1, F.lit(_BLOCK))
+        return bound(
+            within(acc["top"], block),
+            lambda done: F.struct(
+                done["top"].alias("top"), F.concat(acc["all"], F.array(done["all"])).alias("all")
+            ),
         )
 
-    def numbered(marks: Column) -> Column:
-        places = F.arrays_zip(
-            marks.alias("part"),
-            counted(marks, _LINE).alias("line"),
-            counted(marks, _BLANK).alias("block"),
+    blocks = F.sequence(F.lit(0), F.floor((F.size(places) - 1) / _BLOCK).cast("int"))
+    start = F.struct(least.alias("top"), none(f"array<array<struct<{lanes}>>>").alias("all"))
+    return F.flatten(F.aggregate(blocks, start, over)["all"])
+
+
+def _swept(marks: Column) -> Column:
+    """Each mark with the furthest end up to it and the nearest start from it on, by lane.
+
+    Starts are negated, so that the nearest is the highest.
+    """
+
+    def places(marks: Column, edge) -> Column:
+        return F.transform(
+            marks,
+            lambda x: F.struct(
+                *[
+                    F.when(x["kind"].isin(*kinds), edge(x))
+                    .otherwise(_NONE + (lane == "blank"))
+                    .alias(lane)
+                    for lane, kinds in LANES.items()
+                ]
+            ),
         )
-        return F.filter(places, lambda x: x["part"]["kind"] < _LINE)
 
-    return bound(F.array_sort(F.concat(parts, _slim(ends))), numbered)
+    before = bound(places(marks, lambda x: x["end"]), _furthest)
+    after = bound(places(F.reverse(marks), lambda x: -x["start"]), _furthest)
+    return F.arrays_zip(marks.alias("part"), before.alias("before"), F.reverse(after).alias("after"))
+
+
+def _complete(x: Column, reach: int) -> Column:
+    """Whether a part is certain, or weak with its complements in its scope."""
+    part, before, after = x["part"], x["before"], x["after"]
+
+    def near(lane: str) -> Column:
+        return (before[lane] >= F.least(before["blank"], part["start"] - reach)) | (
+            after[lane] >= F.least(after["blank"], -part["end"] - reach)
+        )
+
+    overlaps = (before["certain"] > part["start"]) | (after["certain"] > -part["end"])
+    complements = (
+        F.when(part["kind"] == 3, near("secret"))
+        .when(part["kind"] == 4, near("identifier"))
+        .otherwise(near("identifier") & near("secret"))
+    )
+    return (part["kind"] < 3) | ((part["kind"] < _BLANK) & complements & ~overlaps)
 
 
 def credential_spans(
@@ -188,45 +238,15 @@ def credential_spans(
     )
     spans = F.col(name)
 
-    def linked(placed: Column) -> Column:
-        def of(*kinds: int) -> Column:
-            return F.filter(placed, lambda x: x["part"]["kind"].isin(*kinds))
-
-        lists = F.struct(
-            of(1, 3).alias("identifiers"), of(0, 2, 4).alias("secrets"), of(0, 1, 2).alias("certain")
-        )
-        return bound(
-            lists,
-            lambda known: F.transform(
-                F.filter(placed, lambda x: (x["part"]["kind"] < 3) | kept(x, known)),
-                lambda x: x["part"],
-            ),
-        )
-
-    def kept(x: Column, known: Column) -> Column:
-        def shares_scope(y: Column) -> Column:
-            between = F.greatest(
-                y["part"]["start"] - x["part"]["end"], x["part"]["start"] - y["part"]["end"]
-            )
-            return (between <= reach) | ((x["block"] == y["block"]) & (x["line"] != y["line"]))
-
-        overlaps = F.exists(
-            known["certain"],
-            lambda y: (y["part"]["start"] < x["part"]["end"]) & (x["part"]["start"] < y["part"]["end"]),
-        )
-        identifier = F.exists(known["identifiers"], shares_scope)
-        secret = F.exists(known["secrets"], shares_scope)
-        complete = (
-            F.when(x["part"]["kind"] == 3, secret)
-            .when(x["part"]["kind"] == 4, identifier)
-            .otherwise(identifier & secret)
-        )
-        return complete & ~overlaps
+    def linked(marks: Column) -> Column:
+        found = F.filter(_swept(marks), lambda x: _complete(x, reach))
+        return F.transform(found, lambda x: x["part"])
 
     has_weak = F.exists(spans, lambda x: x["kind"] >= 3)
-    return parts.withColumn(
-        name, F.when(has_weak, bound(_placed(F.col("_scanned"), spans), linked)).otherwise(spans)
-    ).drop("_scanned")
+    marks = F.array_sort(F.concat(spans, _slim(_hits(F.col("_scanned"), BLANK_LINES, _BLANK))))
+    return parts.withColumn(name, F.when(has_weak, bound(marks, linked)).otherwise(spans)).drop(
+        "_scanned"
+    )
 
 
 def span_list(spans: Column) -> Column:
