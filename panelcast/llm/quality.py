@@ -1,7 +1,8 @@
 """Score text quality by positive-unlabelled learning.
 
 Only trusted good documents and unlabelled ones are compared. Unlabelled text is a mix of
-good and bad, with an estimated share of good. The risk of a linear model on the
+good and bad, and the share of good is estimated from these same documents: among the texts
+that look best, hardly any are bad, so there the mix holds its share of good ones. The risk of a linear model on the
 bad part is its risk on the mix less that on the good part, and is kept from falling
 below zero, which would mean overfitting.
 """
@@ -78,9 +79,12 @@ class QualityModel:
     spread: np.ndarray
     weights: np.ndarray
 
-    def score(self, features: np.ndarray) -> np.ndarray:
+    def margin(self, features: np.ndarray) -> np.ndarray:
         x = np.clip((features - self.middle) / self.spread, -10, 10)
-        return 1 / (1 + np.exp(-np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)))
+        return x @ self.weights[:-1] + self.weights[-1]
+
+    def score(self, features: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.margin(features), -30, 30)))
 
 
 def fit_positive_unlabelled(good: np.ndarray, mixed: np.ndarray, prior: float) -> QualityModel:
@@ -113,6 +117,27 @@ def fit_positive_unlabelled(good: np.ndarray, mixed: np.ndarray, prior: float) -
     return QualityModel(middle, spread, w)
 
 
+def estimate_share(good: np.ndarray, mixed: np.ndarray) -> float:
+    """Share of good texts in ``mixed``, between 0.05 and 0.95, from features alone.
+
+    Models of both halves score the other half. Above any score, the mix has at least the good
+    texts' part times their share; the score is taken where this bound, with its sampling error,
+    is tightest.
+    """
+    if min(len(good), len(mixed)) < 2:
+        return 0.5
+    halves = [(good[i::2], mixed[i::2]) for i in (0, 1)]
+    rankings = [fit_positive_unlabelled(*half, 0.5) for half in reversed(halves)]
+    g, m = (
+        np.sort(np.concatenate([r.margin(half[i]) for r, half in zip(rankings, halves)])) for i in (0, 1)
+    )
+    of_good = 1 - np.arange(len(g)) / len(g)
+    of_mixed = 1 - np.searchsorted(m, g, side="left") / len(m)
+    error = np.sqrt(np.log(40) / 2 / len(g)) + np.sqrt(np.log(40) / 2 / len(m))
+    best = np.argmin((of_mixed + error) / of_good)
+    return float(np.clip(of_mixed[best] / of_good[best], 0.05, 0.95))
+
+
 def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = [text_features(t) for t in batch["text"]]
@@ -122,9 +147,8 @@ def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit_quality(docs: DataFrame, labels: DataFrame, max_sample: int = MAX_SAMPLE) -> QualityModel:
     """A model from good documents (quality 1 in ``labels``) and unlabelled ``docs``.
 
-    Up to ``max_sample`` of each are used, the same in each run. The share of good text
-    is estimated from all labels, between 0.05 and 0.95; it is 0.5 without labels. Without any good
-    document every text scores the same.
+    Up to ``max_sample`` of each are used, the same in each run. Labels of bad documents
+    aren't needed and change nothing. Without any good document every text scores 0.5.
     """
     order = F.xxhash64("doc_id", F.lit("sample"))
     known = labels.where("doc_id IS NOT NULL")
@@ -137,13 +161,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_sample: int = MAX_SAMPLE
         .toPandas()
         .sort_values(["label", "doc_id"])
     )
-    share = known.agg(F.avg("quality")).first()[0]
-    prior = min(0.95, max(0.05, 0.5 if share is None else float(share)))
     by_label = [np.array(rows.loc[rows["label"] == y, "x"].tolist(), float) for y in (1, 0)]
     if not len(by_label[0]) or not len(by_label[1]):
         zero = np.zeros(N_FEATURES)
-        return QualityModel(zero, zero + 1, np.r_[zero, np.log(prior / (1 - prior))])
-    return fit_positive_unlabelled(*by_label, prior)
+        return QualityModel(zero, zero + 1, np.r_[zero, 0.0])
+    return fit_positive_unlabelled(*by_label, estimate_share(*by_label))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "quality_score") -> DataFrame:
