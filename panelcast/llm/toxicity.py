@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.labelled import MAX_PER_CLASS, labelled_texts, sample_labels
+from panelcast.llm.simhash import near_duplicate_groups
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 
@@ -63,7 +64,6 @@ PRIOR = np.array([3.0, 3.5, 1.0, 1.0, 2.0, -2.5])
 _CLAUSE = re.compile(r"[^.!?;:\n]+")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _SHORTEST, _LONGEST = 3, 8
-MAX_ENTRIES = 2000
 
 
 # A transducer maps (state, symbol) to its next state; the state before a word qualifies it.
@@ -151,19 +151,21 @@ def match_ways(text: str | None, insults: tuple[tuple[str, float], ...]) -> list
     return [log1p(s) for s in sums]
 
 
-def learn_insults(texts: DataFrame, max_entries: int = MAX_ENTRIES) -> list[tuple[str, float]]:
-    """Words and beginnings of words that mark the toxic ones of (text, label).
+def learn_insults(texts: DataFrame) -> list[tuple[str, float]]:
+    """Words and beginnings of words that mark the toxic ones of (doc_id, text, label).
 
-    Each document counts once for an entry, and near copies, which share the
-    long word with the least hash, count as one document. An entry must be so much more
-    common in toxic texts that chance would not show it among all entries.
+    Each document counts once for an entry, and near copies of one label count as one
+    document. An entry must be so much more common in toxic texts that chance would not show it
+    among all entries. Their number is bounded by the words of the texts.
     """
     word = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0))
-    long_words = F.filter(word, lambda w: F.length(w) >= 8)
-    least = F.array_min(F.transform(long_words, lambda w: F.xxhash64(w)))
+    groups = near_duplicate_groups(texts).select("doc_id", "component_id").distinct()
     # The first text by code points stands for its copies, so that reruns agree.
-    texts = texts.groupBy("label", F.coalesce(least, F.xxhash64("text")).alias("_least")).agg(
-        F.min("text").alias("text")
+    texts = (
+        texts.join(groups, "doc_id")
+        .groupBy("label", "component_id")
+        .agg(F.min("text").alias("text"))
+        .checkpoint()
     )
     entries = F.flatten(
         F.transform(
@@ -197,14 +199,16 @@ def learn_insults(texts: DataFrame, max_entries: int = MAX_ENTRIES) -> list[tupl
         .where((p > share) & (F.col("surprise") > chance))
         .where(F.col("bad") / toxic > 8 * (F.col("n") - F.col("bad")) / clean)
         .orderBy(F.desc("surprise"), F.desc(F.length("entry")), "entry")
-        .limit(max_entries)
         .collect()
     )
     kept: dict[str, float] = {}
+    beginnings: set[str] = set()
     for row in found:
-        if not any(row["entry"].startswith(k) or k.startswith(row["entry"]) for k in kept):
+        own = {row["entry"][:n] for n in range(1, len(row["entry"]) + 1)}
+        if row["entry"] not in beginnings and own.isdisjoint(kept):
             odds = (row["bad"] + 0.5) / toxic / ((row["n"] - row["bad"] + 0.5) / clean)
             kept[row["entry"]] = min(1.0, log(odds) / log(100))
+            beginnings |= own
     return sorted(kept.items())
 
 

@@ -57,7 +57,8 @@ def test_credentials_match_a_plain_scan(spark):
 
 def test_weak_parts_need_their_complements(spark):
     opaque = "Zk3" + "aB1" * 12
-    texts = [f"user=bob {opaque} https://db.example.com/x", "user=bob", opaque, f"user=bob {'x ' * 200}{opaque}"]
+    apart = f"user=bob\n\n{'x ' * 200}{opaque}"
+    texts = [f"user=bob {opaque} https://db.example.com/x", "user=bob", opaque, apart]
     rows = credentials.credential_spans(docs(spark, texts)).orderBy("doc_id").collect()
     assert [[credentials.KINDS[s.kind] for s in r.spans] for r in rows] == [
         ["identifier", "secret", "endpoint"], [], [], [],
@@ -72,13 +73,41 @@ def test_parts_of_one_scope_are_linked(spark):
         f"user=bob\n{settings}{opaque}\n{settings}https://db.example.com/x",
         f"user=bob\n{settings}\n{settings}{opaque}",
         f"aws_access_key_id = ASIAMADEUPFORTEST\n{opaque}",
+        f'{{"client_id": "bob", "colours": [{"1, " * 300}0], "key": "{opaque}"}}',
     ]
     rows = credentials.credential_spans(docs(spark, texts)).orderBy("doc_id").collect()
     assert [[credentials.KINDS[s.kind] for s in r.spans] for r in rows] == [
         ["secret", "identifier"], ["identifier", "secret", "endpoint"], [], ["identifier", "secret"],
+        ["identifier", "secret"],
     ]
 
 
+def linked_parts(text, reach):
+    """Kinds of the parts, weak ones tried against all others. Parts here don't overlap."""
+    patterns = (("identifier", r"user=\w+"), ("secret", r"\bZk3\w{33,}"), ("endpoint", r"https://\S+"))
+    parts = sorted((m.start(), m.end(), kind) for kind, p in patterns for m in re.finditer(p, text))
+    kept = []
+    for start, end, kind in parts:
+        near = {
+            other
+            for a, b, other in parts
+            if max(a - end, start - b) <= reach or not re.search(r"\n\s*\n", text[min(b, end) : max(a, start)])
+        }
+        if {"identifier", "secret"} <= near | {kind}:
+            kept.append((start, kind, end))
+    return kept
+
+
+def test_sweep_links_parts_like_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(credentials, "_BLOCK", 4)
+    rng = np.random.default_rng(2)
+    pieces = ["user=bob", "Zk3" + "aB1" * 12, "https://db.example.com/x", "\n", "\n \n", "x " * 15, "y " * 40]
+    texts = [" ".join(rng.choice(pieces, 14)) for _ in range(60)]
+    rows = credentials.credential_spans(docs(spark, texts), reach=50).orderBy("doc_id").collect()
+    got = [[(s.start, credentials.KINDS[s.kind], s.end) for s in r.spans] for r in rows]
+    assert got == [linked_parts(t, 50) for t in texts]
+
+
 def test_fingerprints_ignore_paragraph_order_and_add_up(spark):
     rows = [(1, "a b\nc d e"), (2, "c d e\na b"), (3, "a b"), (4, "c d e"), (5, "a b\nc d")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
@@ -241,14 +270,24 @@ def test_toxicity_learns_words_from_labels(spark):
     assert none == toxicity.ToxicityModel()
 
 
-def test_quality_is_learnt_without_bad_examples(spark):
+@pytest.mark.parametrize("bad_labels", [True, False])
+def test_quality_is_learnt_without_bad_examples(spark, bad_labels):
     rng = np.random.default_rng(0)
     words = np.array(["river", "stone", "Quiet", "walks", "under", "light", "moved,", "again."])
     good = [" ".join(rng.choice(words, 30)) for _ in range(300)]
     texts = [t.upper().replace(" ", "!! ") if i % 5 == 0 else t for i, t in enumerate(good)]
-    rows = [(i, int(i % 5 > 0)) for i in range(200)]
+    rows = [(i, int(i % 5 > 0)) for i in range(200) if bad_labels or i % 5]
     labels = spark.createDataFrame(rows, "doc_id long, quality int")
     model = quality.fit_quality(docs(spark, texts), labels)
     got = quality.score_quality(docs(spark, [*texts, None, ""]), model).orderBy("doc_id").collect()
     assert [r.quality_score >= 0.5 for r in got[200:300]] == [i % 5 > 0 for i in range(200, 300)]
     assert got[300].quality_score == got[301].quality_score
+
+
+@pytest.mark.parametrize("share", [0.3, 0.8])
+def test_share_of_good_text_is_estimated_without_labels_of_bad(share):
+    rng = np.random.default_rng(4)
+    good = rng.normal(1, 1, (3000, 5))
+    bad = rng.normal(-1, 1, (3000, 5))
+    mixed = np.where(rng.random(3000)[:, None] < share, rng.normal(1, 1, (3000, 5)), bad)
+    assert abs(quality.estimate_share(good, mixed) - share) < 0.06
