@@ -201,7 +201,9 @@ def repeated_lines(texts, least):
     return gone
 
 
-def test_repeated_runs_are_deleted_like_all_runs(spark):
+@pytest.mark.parametrize("heavy_share", [1000, 5])  # all classes of so few rows are hot, or few
+def test_repeated_runs_are_deleted_like_all_runs(spark, monkeypatch, heavy_share):
+    monkeypatch.setattr(line_runs, "HEAVY_SHARE", heavy_share)
     rng = np.random.default_rng(3)
     lines = ["a b c", "d", "e f", "g h i j", "k l"]
     texts = [None, "", "\n \n"] + ["\n".join(rng.choice(lines, 7)) for _ in range(25)]
