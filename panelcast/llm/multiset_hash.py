@@ -77,6 +77,50 @@ def fingerprint_vectors(texts: DataFrame, keys: list[str], text_col: str) -> Dat
     )
 
 
+def _changed(prints: DataFrame, texts: DataFrame, keys: list[str], text_col: str, sign: int) -> DataFrame:
+    """``prints`` with the vectors of the paragraphs in ``texts`` added ``sign`` times."""
+    own = [F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]
+    change = fingerprint_vectors(texts, keys, text_col).select(
+        *own, F.struct("units", "seal", "sketch").alias("_change")
+    )
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & prints[k].eqNullSafe(change[f"_key{i}"])
+
+    def lanes(name: str) -> Column:
+        moved = F.zip_with(name, f"_change.{name}", lambda a, b: F.pmod(a + sign * b, F.lit(_SEAL_MOD)))
+        return F.coalesce(moved, F.col(name))
+
+    units = F.col("units") + sign * F.coalesce(F.col("_change.units"), F.lit(0))
+    return (
+        prints.join(change, same, "left")
+        .withColumns({"units": units, "seal": lanes("seal"), "sketch": lanes("sketch")})
+        .select(*prints.columns)
+    )
+
+
+def insert_paragraphs(
+    prints: DataFrame, texts: DataFrame, keys: list[str], text_col: str = "text"
+) -> DataFrame:
+    """Stored fingerprints after the paragraphs of ``texts`` were added to their documents.
+
+    ``prints`` comes from ``fingerprint_vectors``; only the new paragraphs are read. Documents
+    without a change keep their fingerprint, and changes without a document are ignored. A null or
+    empty text is one empty paragraph.
+    """
+    return _changed(prints, texts, keys, text_col, 1)
+
+
+def delete_paragraphs(
+    prints: DataFrame, texts: DataFrame, keys: list[str], text_col: str = "text"
+) -> DataFrame:
+    """Stored fingerprints after the paragraphs of ``texts`` were taken out; else like inserting.
+
+    The paragraphs must be in their documents: a fingerprint can't tell whether they are.
+    """
+    return _changed(prints, texts, keys, text_col, -1)
+
+
 def fingerprint_text(seal: Column, sketch: Column) -> Column:
     """The fingerprint as lower-case hexadecimal digits."""
 

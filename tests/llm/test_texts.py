@@ -117,6 +117,23 @@ def test_fingerprints_ignore_paragraph_order_and_add_up(spark):
     assert got[1].seal == [(a + b) % 2**32 for a, b in zip(got[3].seal, got[4].seal)]
 
 
+def test_stored_fingerprints_follow_inserted_and_deleted_paragraphs(spark):
+    def prints(rows):
+        df = spark.createDataFrame(rows, "doc_id long, text string")
+        return multiset_hash.fingerprint_vectors(df, ["doc_id"], "text")
+
+    def changes(rows):
+        return spark.createDataFrame(rows, "doc_id long, text string")
+
+    short = [(1, "a b\nc d e"), (2, None), (None, "x"), (4, "same")]
+    more = [(1, "new one\nc d e"), (2, "y z"), (None, ""), (9, "no such document")]
+    long = [(1, "c d e\na b\nnew one\nc d e"), (2, "\ny z"), (None, "x\n"), (4, "same")]
+    grown = multiset_hash.insert_paragraphs(prints(short), changes(more), ["doc_id"])
+    shrunk = multiset_hash.delete_paragraphs(prints(long), changes(more), ["doc_id"])
+    assert sorted(grown.collect(), key=str) == sorted(prints(long).collect(), key=str)
+    assert sorted(shrunk.collect(), key=str) == sorted(prints(short).collect(), key=str)
+
+
 def test_one_more_word_changes_few_word_groups(spark):
     words = [f"word{i}" for i in range(150)]
     rows = [(1, " ".join(words)), (2, " ".join(["new", *words])), (3, " ".join(words[:70] + words[71:]))]
