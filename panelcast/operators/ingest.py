@@ -115,7 +115,7 @@ def curate_panel_state(
 
 def panel_from_state(state: DataFrame) -> DataFrame:
     """The panel columns of the rows that are not withdrawn."""
-    kept = [c for c in state.columns if c not in PROVENANCE_COLUMNS and c != "bucket"]
+    kept = [c for c in state.columns if c not in PROVENANCE_COLUMNS]
     return state.where(~F.col("is_deleted")).select(*kept)
 
 

@@ -7,9 +7,8 @@ order, so late files neither get dropped by a time window nor overwrite newer
 rows. Withdrawn weeks stay in the stored state as tombstones, which keeps
 that true across batches.
 
-The stored panel and state are split into venue buckets, and a batch reads
-and replaces only the buckets its updates touch, so a small batch costs a
-small rewrite however large the panel is.
+Each batch writes the merged panel anew in one plain write, so let a batch gather many updates:
+its cost is that of the panel, not of the batch.
 
 Restarts are safe: the stream's checkpoint records which files each batch
 read and whether it committed, and a batch that is run again after a failure
@@ -26,21 +25,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.operators import ingest, upsert
+from panelcast.operators import upsert
 from panelcast.operators.state import latest_state
 from panelcast.plans.ingest import (
     MERGED_PANEL_CTE,
     UPSERT_PANEL_UPDATES_SQL,
-    bucket_of,
     ingest_feed,
     merge_into_store,
-    panel_buckets,
     read_panel,
-    read_panel_state,
 )
 from panelcast.plans.panel_reports import LATEST_STATE_BODY
 from panelcast.session import store_for
-from panelcast.sources import bucketed
+from panelcast.sources import snapshots
 from panelcast.sources.schemas import VENUE_WEEK_UPDATES
 from panelcast.sources.tables import read_venue_weeks, table_path, write_table
 
@@ -51,39 +47,29 @@ def state_path(store: str) -> str:
 
 def read_state(spark: SparkSession, store: str) -> DataFrame:
     """The stored forecast starting state, one row per venue."""
-    return bucketed.read(spark, state_path(store)).drop("bucket")
+    return snapshots.read(spark, state_path(store))
 
 
 def stream_quarantine_path(store: str) -> str:
     return f"{store}/update_quarantine_stream"
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> list[int]:
-    """Merge one micro-batch into the stored panel; return the touched buckets."""
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> None:
+    """Merge one micro-batch into the stored panel."""
     batch = batch.persist()
     try:
-        touched = merge_into_store(spark, batch, store)
+        merge_into_store(spark, batch, store)
         write_table(
             upsert.update_quarantine(batch),
             f"{stream_quarantine_path(store)}/batch_id={batch_id}",
         )
     finally:
         batch.unpersist()
-    return touched
 
 
-def refresh_state(spark: SparkSession, touched: list[int], store: str) -> None:
-    """Recompute the forecast starting state of the venues in touched buckets.
-
-    The state table is bucketed like the panel, so only the touched buckets
-    of both tables are read and only those state buckets are replaced.
-    """
-    if not touched:
-        return
-    n_buckets = panel_buckets(spark, store)
-    panel = ingest.panel_from_state(read_panel_state(spark, store, touched))
-    fresh = latest_state(panel).withColumn("bucket", bucket_of(n_buckets))
-    bucketed.publish(spark, fresh, state_path(store), n_buckets, touched)
+def refresh_state(spark: SparkSession, store: str) -> None:
+    """Replace the forecast starting state by that of the stored panel."""
+    snapshots.publish(latest_state(read_panel(spark, store)), state_path(store))
 
 
 def start_update_stream(
@@ -98,9 +84,9 @@ def start_update_stream(
     """Start merging update files under ``source`` into the panel at ``store``.
 
     ``source`` is a folder or glob of Parquet update files. With
-    ``keep_state`` each batch also refreshes the stored latest state of the
-    venues it touched. ``available_now`` processes what is there and stops;
-    otherwise the stream keeps polling for new files.
+    ``keep_state`` each batch also refreshes the stored latest state.
+    ``available_now`` processes what is there and stops; otherwise the stream
+    keeps polling for new files.
     """
     reader = spark.readStream.schema(VENUE_WEEK_UPDATES)
     if files_per_batch:
@@ -108,9 +94,9 @@ def start_update_stream(
     updates = reader.parquet(source)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_batch(spark, batch, batch_id, store)
+        merge_batch(spark, batch, batch_id, store)
         if keep_state:
-            refresh_state(spark, touched, store)
+            refresh_state(spark, store)
 
     writer = (
         updates.writeStream.foreachBatch(process)
@@ -127,9 +113,7 @@ def initialise_store(spark: SparkSession, raw: DataFrame, store: str, keep_state
     """Curate the feed into the store, plus the starting state when asked."""
     ingest_feed(spark, raw, store)
     if keep_state:
-        n_buckets = panel_buckets(spark, store)
-        start = latest_state(read_panel(spark, store)).withColumn("bucket", bucket_of(n_buckets))
-        bucketed.publish(spark, start, state_path(store), n_buckets)
+        refresh_state(spark, store)
 
 
 def _run(spark: SparkSession, tables_dir: str, keep_state: bool) -> str:

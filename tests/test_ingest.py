@@ -134,31 +134,25 @@ def test_duplicate_check_fails_on_repeats(spark):
         check_unique_venue_weeks(df)
 
 
-def test_merge_rewrites_only_touched_buckets(spark, scratch_dir):
-    from panelcast.plans.ingest import panel_buckets, panel_path
-    from panelcast.sources.bucketed import folders
-
+def test_updates_that_are_all_rejected_write_no_new_panel(spark, scratch_dir):
     store = f"{scratch_dir}/store"
     ingest_feed(spark, feed_rows(spark, FEED), store)
-    before = folders(spark, panel_path(store))
-    assert len(before) == panel_buckets(spark, store) > 2
-    one = update_rows(spark, [(20, "2024-01-14", "V1", 500.0, "2024-03-01T00:00:00", False)])
-    apply_updates(spark, one, store)
-    after = folders(spark, panel_path(store))
-    assert sum(before[b] != after[b] for b in before) == 1
-    merged = {(r.venue_id, r.date.isoformat()): r.revenue for r in read_panel(spark, store).collect()}
-    assert merged[("V1", "2024-01-14")] == 500.0 and merged[("V3", "2024-01-14")] == 0.0
+    before = read_panel(spark, store)
+    apply_updates(spark, update_rows(spark, UPDATES).where("update_id IN (15, 16)"), store)
+    assert read_panel(spark, store).inputFiles() == before.inputFiles()
+    apply_updates(spark, update_rows(spark, UPDATES), store)
+    assert _rows(before) != _rows(read_panel(spark, store))  # earlier readers keep their version
 
 
 def test_merged_updates_survive_a_crash_and_a_later_feed(spark, scratch_dir, monkeypatch):
-    from panelcast.sources import bucketed
+    from panelcast.sources import snapshots
 
     store = f"{scratch_dir}/store"
     ingest_feed(spark, feed_rows(spark, FEED), store)
     before = _rows(read_panel(spark, store))
     one = update_rows(spark, [(20, "2024-01-14", "V1", 500.0, "2024-03-01T00:00:00", False)])
     with monkeypatch.context() as broken:  # the job dies before its last write
-        broken.setattr(bucketed, "MANIFEST", "no schema")
+        broken.setattr(snapshots, "CURRENT", "no schema")
         with pytest.raises(Exception):
             apply_updates(spark, one, store)
     assert _rows(read_panel(spark, store)) == before
