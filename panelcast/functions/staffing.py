@@ -20,7 +20,7 @@ BAND_HIGH = 1.1
 
 def suggested_hours(
     predicted: Column | str,
-    revenue_per_hour: float = REVENUE_PER_STAFF_HOUR,
+    revenue_per_hour: Column | float = REVENUE_PER_STAFF_HOUR,
     floor_hours: float = MIN_STAFF_HOURS,
 ) -> Column:
     """Unrounded hours: ``max(predicted / rate, floor)``; null stays null."""
@@ -31,7 +31,7 @@ def suggested_hours(
 
 def staffing_band_columns(
     predicted: Column | str = "predicted_revenue",
-    revenue_per_hour: float = REVENUE_PER_STAFF_HOUR,
+    revenue_per_hour: Column | float = REVENUE_PER_STAFF_HOUR,
     floor_hours: float = MIN_STAFF_HOURS,
     low: float = BAND_LOW,
     high: float = BAND_HIGH,

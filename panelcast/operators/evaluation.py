@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.cleaning import clean_venue_id, nan_to_null
-from panelcast.functions.staffing import staffing_band_columns
+from panelcast.functions.staffing import REVENUE_PER_STAFF_HOUR, staffing_band_columns
 
 # Added to the actual revenue in percentage-error denominators.
 MAPE_EPSILON = 1e-6
@@ -232,6 +232,28 @@ def forecast_staffing(forecasts: DataFrame) -> DataFrame:
     return with_band(forecasts)
 
 
+def venue_staffing_plan(forecasts: DataFrame, panel: DataFrame) -> DataFrame:
+    """Staffing bands of forecasts at each venue's own median revenue per staff hour.
+
+    Forecasts find their venue by the cleaned id. Venues without weeks of positive revenue and
+    hours get the general rate.
+    """
+    worked = panel.where((F.col("revenue") > 0) & (F.col("staff_hours") > 0))
+    rates = worked.groupBy(F.col("venue_id").alias("venue")).agg(
+        F.median(F.col("revenue") / F.col("staff_hours")).alias("own_rate")
+    )
+    rate = F.coalesce("own_rate", F.lit(REVENUE_PER_STAFF_HOUR))
+    planned = forecasts.join(rates, clean_venue_id("venue_id") == F.col("venue"), "left")
+    return planned.select(
+        "forecast_id",
+        "date",
+        "venue_id",
+        "predicted_revenue",
+        rate.alias("revenue_per_staff_hour"),
+        *[c.alias(n) for n, c in staffing_band_columns("predicted_revenue", rate).items()],
+    )
+
+
 def forecast_follow_up(forecasts: DataFrame, panel: DataFrame) -> DataFrame:
     """Saved forecasts beside the week's actual figures, where the panel has the week.
 

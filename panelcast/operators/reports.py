@@ -27,6 +27,9 @@ WEATHER_UPLIFT = 0.15
 PROMOTION_UPLIFT = 0.20
 EVENT_UPLIFT = 0.25
 
+# Takings this many times above or below a venue's median look like keying errors.
+SUSPECT_FACTOR = 10.0
+
 
 def _label(col: str, labels: dict[int, str]) -> Column:
     expr = None
@@ -133,6 +136,58 @@ def series_gap_report(panel: DataFrame) -> DataFrame:
     )
 
 
+def like_for_like_growth(panel: DataFrame) -> DataFrame:
+    """Takings per date against 364 days earlier, of venues that traded on both dates.
+
+    The earlier week is found in a window over the venue, so the panel is shuffled by venue
+    once and not joined with itself. Growth is null where the earlier takings sum to zero.
+    """
+    day = F.unix_date("date")
+    year_before = Window.partitionBy("venue_id").orderBy(day).rangeBetween(-364, -364)
+    pairs = panel.select(
+        "date", "revenue", F.first("revenue").over(year_before).alias("revenue_year_before")
+    )
+    sums = (
+        pairs.where(F.col("revenue_year_before").isNotNull())
+        .groupBy("date")
+        .agg(
+            F.count(F.lit(1)).alias("n_venues"),
+            F.sum("revenue").alias("revenue"),
+            F.sum("revenue_year_before").alias("revenue_year_before"),
+        )
+    )
+    before = F.col("revenue_year_before")
+    growth = F.when(before != 0, F.col("revenue") / before - 1)
+    return sums.withColumn("growth", growth).orderBy("date")
+
+
+def suspect_takings(panel: DataFrame, factor: float = SUSPECT_FACTOR) -> DataFrame:
+    """Weeks whose revenue is over ``factor`` times the venue's median, or under its ``factor``-th part.
+
+    ``panel`` also has the ``record_id`` and ``source_file`` of each row. Only revenue above zero
+    counts, for the median too: closed weeks and refunds are no keying errors.
+    """
+    if not factor > 1:
+        raise ValueError("factor must be above 1")
+    trading = panel.where(F.col("revenue") > 0)
+    typical = F.median("revenue").over(Window.partitionBy("venue_id"))
+    revenue, usual = F.col("revenue"), F.col("typical_revenue")
+    return (
+        trading.withColumn("typical_revenue", typical)
+        .where((revenue > F.lit(factor) * usual) | (revenue < usual / F.lit(factor)))
+        .select(
+            "venue_id",
+            "date",
+            "record_id",
+            "source_file",
+            "revenue",
+            "typical_revenue",
+            (revenue / usual).alias("ratio"),
+        )
+        .orderBy("venue_id", "date")
+    )
+
+
 def calendar_features(panel: DataFrame) -> DataFrame:
     return panel.select("venue_id", "date", *[c.alias(n) for n, c in calendar_columns().items()])
 

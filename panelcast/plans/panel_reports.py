@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import features as feat
 from panelcast.operators import forecast as fc
-from panelcast.operators import baseline, ingest, profiling, reports, split, state
+from panelcast.operators import baseline, drivers, ingest, profiling, reports, split, state
 from panelcast.plans.panel_sql import CURATED_PANEL_CTE, FEATURES_CTE
 from panelcast.sources.tables import read_venue_weeks
 
@@ -100,6 +100,56 @@ SELECT venue_id, n_weeks, avg_revenue, stddev_revenue,
 FROM v"""
 
 
+def like_for_like_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.like_for_like_growth(load_panel(spark, tables_dir, ["revenue"]))
+
+
+LIKE_FOR_LIKE_GROWTH_SQL = f"""WITH {CURATED_PANEL_CTE}
+SELECT now.date, count(*) AS n_venues, sum(now.revenue) AS revenue,
+       sum(before.revenue) AS revenue_year_before,
+       CASE WHEN sum(before.revenue) <> 0
+            THEN sum(now.revenue) / sum(before.revenue) - 1 END AS growth
+FROM panel now JOIN panel before
+  ON before.venue_id = now.venue_id AND before.date = now.date - 364
+GROUP BY now.date"""
+
+
+def suspect_takings(
+    spark: SparkSession, tables_dir: str, factor: float = reports.SUSPECT_FACTOR
+) -> DataFrame:
+    """Panel weeks far out of line with the venue's usual takings, with the record to ask about."""
+    raw = read_venue_weeks(spark, tables_dir)
+    panel = ingest.curate_panel(raw, ["revenue"], ("record_id", "source_file"))
+    return reports.suspect_takings(panel, factor)
+
+
+SUSPECT_TAKINGS_SQL = """WITH
+cleaned AS (
+  SELECT record_id, date, loaded_at, source_file,
+         upper(trim(venue_id, ' ' || chr(9) || chr(10) || chr(13))) AS venue_id,
+         CASE WHEN isnan(revenue) THEN NULL ELSE revenue END AS revenue
+  FROM venue_weeks
+),
+kept AS (
+  SELECT * FROM cleaned
+  WHERE dayofweek(date) = 0 AND regexp_full_match(venue_id, 'V[0-9]+') AND revenue IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY venue_id, date
+                             ORDER BY loaded_at DESC, record_id DESC) = 1
+),
+usual AS (
+  SELECT venue_id, median(revenue) AS typical_revenue FROM kept WHERE revenue > 0 GROUP BY venue_id
+)
+SELECT venue_id, date, record_id, source_file, revenue, typical_revenue,
+       revenue / typical_revenue AS ratio
+FROM kept JOIN usual USING (venue_id)
+WHERE revenue > 0 AND (revenue > 10 * typical_revenue OR revenue < typical_revenue / 10)"""
+
+
+def driver_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What weather, events and promotions each add to revenue, other things being equal."""
+    return drivers.driver_effects(load_panel(spark, tables_dir, ["revenue", *drivers.DRIVERS]))
+
+
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.preview(load_panel(spark, tables_dir))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.operators import evaluation as ev
 from panelcast.operators import ingest, upsert
 from panelcast.plans.ingest import MERGED_PANEL_CTE
+from panelcast.plans.panel_sql import CURATED_PANEL_CTE
 from panelcast.sources.tables import (
     read_forecast_scores,
     read_holdout_scores,
@@ -278,6 +279,34 @@ FORECAST_STAFFING_SQL = f"""WITH {FORECASTS_CTE}
 SELECT * FROM fband"""
 
 
+def venue_staffing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staffing bands of the saved forecasts at each venue's own revenue per staff hour."""
+    panel = ingest.curate_panel(read_venue_weeks(spark, tables_dir), ["revenue", "staff_hours"])
+    return ev.venue_staffing_plan(load_forecasts(spark, tables_dir), panel)
+
+
+VENUE_STAFFING_PLAN_SQL = f"""WITH {CURATED_PANEL_CTE}, {FORECASTS_CTE},
+rates AS (
+  SELECT venue_id AS venue, median(revenue / staff_hours) AS own_rate
+  FROM panel WHERE revenue > 0 AND staff_hours > 0 GROUP BY venue_id
+),
+planned AS (
+  SELECT f.*, coalesce(own_rate, 500.0::DOUBLE) AS rate
+  FROM forecasts f LEFT JOIN rates
+    ON venue = upper(trim(f.venue_id, ' ' || chr(9) || chr(10) || chr(13)))
+),
+hours AS (
+  SELECT *, CASE WHEN predicted_revenue / rate < 20 THEN 20.0::DOUBLE
+                 ELSE predicted_revenue / rate END AS own_hours
+  FROM planned
+)
+SELECT forecast_id, date, venue_id, predicted_revenue, rate AS revenue_per_staff_hour,
+       round_even(own_hours * 10, 0) / 10 AS suggested_staff_hours_centre,
+       round_even((own_hours * 0.9::DOUBLE) * 10, 0) / 10 AS suggested_staff_hours_min,
+       round_even((own_hours * 1.1::DOUBLE) * 10, 0) / 10 AS suggested_staff_hours_max
+FROM hours"""
+
+
 def forecast_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.forecast_summary(load_forecasts(spark, tables_dir))
 
