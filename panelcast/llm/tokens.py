@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
-from unicodedata import normalize
+from unicodedata import category, normalize
 
 import numpy as np
 import regex
@@ -60,6 +60,14 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
+        # Libraries disagree on whether characters of later Unicode versions are letters.
+        newer = {w for w in words if not w.isascii() and "Cn" in map(category, w)}
+        for word in newer:
+            ids = self.whole.encode(word, add_special_tokens=False).ids
+            self.known[word] = np.array(ids, "<u4").tobytes()
+        words = [w for w in words if w not in newer]
+        if not words:
+            return
         pieces: list[str] = []
         counts = []
         for word in words:
