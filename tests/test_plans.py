@@ -23,10 +23,11 @@ def test_features_and_reports_stay_in_the_jvm(spark, data_root):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_scan_reads_only_needed_columns(spark, data_root):
-    df = score_reports.staff_gap_summary(spark, f"{data_root}/sf0.001")
-    plan = _plan(df)
-    assert "ReadSchema" in plan
+def test_growth_reads_five_columns_once(spark, data_root):
+    plan = _plan(panel_reports.like_for_like_growth(spark, f"{data_root}/sf0.001"))
+    (schema,) = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    read = {field.split(":")[0] for field in schema.split(",")}
+    assert read == {"date", "venue_id", "revenue", "loaded_at", "record_id"}
 
 
 def test_features_use_one_exchange_by_venue(spark, data_root):
