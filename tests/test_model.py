@@ -4,11 +4,13 @@ A small forest keeps these tests quick; the properties do not depend on its
 size.
 """
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators import forecast as fc
 from panelcast.operators import model as mdl
+from panelcast.operators.forest import fit_forest
 from panelcast.operators.state import latest_state
 from panelcast.plans.panel_reports import load_panel
 
@@ -73,3 +75,14 @@ def test_leak_free_inputs_exclude_own_revenue(spark, data_root):
     assert "staff_hours" not in mdl.LEAK_FREE_FEATURE_COLUMNS
     assert "revenue_ma_4" not in mdl.LEAK_FREE_FEATURE_COLUMNS
     assert rows.where(F.col("revenue_ma_4_prior").isNull()).count() == 0
+
+
+def test_forest_finds_the_step_in_made_up_rows(spark):
+    rows = spark.range(400).selectExpr(
+        "double(id % 7) AS noise", "double(id % 10) AS x", "IF(id % 10 <= 5, 100.0D, 200.0D) AS y"
+    )
+    forest = fit_forest(rows, ["noise", "x"], "y", num_trees=5, max_depth=3, seed=1, max_bins=32)
+    found = forest.predict([np.zeros(4), np.array([0.0, 5.0, 6.0, np.nan])])
+    assert found.tolist() == [100.0, 100.0, 200.0, 200.0]
+    assert forest.featureImportances == (0.0, 1.0)
+    assert forest.total_nodes == 5 * 3
