@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import forecast as fc
 from panelcast.operators import model as mdl
-from panelcast.operators.forest import fit_forest
+from panelcast.operators.forest import fit_forest, level_sums, training_blocks
 from panelcast.operators.state import latest_state
 from panelcast.plans.panel_reports import load_panel
 
@@ -86,3 +86,19 @@ def test_forest_finds_the_step_in_made_up_rows(spark):
     assert found.tolist() == [100.0, 100.0, 200.0, 200.0]
     assert forest.featureImportances == (0.0, 1.0)
     assert forest.total_nodes == 5 * 3
+
+
+def test_only_the_child_with_fewer_rows_is_summed(spark):
+    rows = spark.range(1000).selectExpr("double(id % 10) AS x", "double(id) AS y")
+    blocks = training_blocks(rows, ["x"], "y", [np.arange(9) + 0.5], 1.0)
+    feature, cut, lighter = np.zeros((3, 1, 1), np.uint8)
+    cut[:] = 6  # 7 of 10 rows go left
+    lighter[:] = 1
+
+    def drawn(level):
+        parts = level_sums(blocks, range(1), feature, cut, lighter, level, [10], 1).collect()
+        return sum(np.frombuffer(p["counts"], np.int32) for p in parts)
+
+    whole, right = drawn(0), drawn(1)
+    assert right.tolist() == [0] * 7 + whole[7:].tolist()
+    assert 0 < right.sum() < whole.sum() / 2
