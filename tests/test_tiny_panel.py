@@ -264,3 +264,21 @@ def test_running_totals_positions(spark):
         assert r.cum_before == total
         total += r.w
         assert r.cum_incl == total
+
+
+def test_exact_quantiles_rank_only_the_ranges_that_hold_them(spark):
+    from panelcast.operators.profiling import exact_quantiles
+
+    counts = spark.range(1000).selectExpr(
+        "IF(id < 10, 'few', 'many') AS k", "double(id) AS value", "1 + id % 3 AS w"
+    )
+    names = [("low", 0.1), ("mid", 0.5), ("top", 1.0)]
+    found = exact_quantiles(counts, "k", names)
+    assert "windowspecdefinition(k#" in found._jdf.queryExecution().optimizedPlan().toString()
+    rows = counts.collect()
+    for r in found.collect():
+        every = sorted(v for x in rows if x.k == r.k for v in [x.value] * x.w)
+        for name, q in names:
+            at = (len(every) - 1) * q
+            low, high = every[int(at)], every[min(int(at) + 1, len(every) - 1)]
+            assert r[name] == pytest.approx(low + (high - low) * (at - int(at)))
