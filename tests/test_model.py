@@ -10,7 +10,18 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import forecast as fc
 from panelcast.operators import model as mdl
-from panelcast.operators.forest import fit_forest, level_sums, training_blocks
+from panelcast.operators.forest import (
+    DRAWS,
+    NO_SPLIT,
+    bootstrap,
+    descend,
+    fit_forest,
+    later_rows,
+    level_sums,
+    lighter_rows,
+    shared_tables,
+    training_blocks,
+)
 from panelcast.operators.state import latest_state
 from panelcast.plans.panel_reports import load_panel
 
@@ -102,3 +113,51 @@ def test_only_the_child_with_fewer_rows_is_summed(spark):
     whole, right = drawn(0), drawn(1)
     assert right.tolist() == [0] * 7 + whole[7:].tolist()
     assert 0 < right.sum() < whole.sum() / 2
+
+
+def test_rows_followed_as_bits_are_those_found_one_by_one():
+    random = np.random.default_rng(3)
+    sizes = [2, 7, 32]
+    bins = np.stack([random.integers(0, size, 1003) for size in sizes], axis=1).astype(np.uint8)
+    draws = random.integers(0, 3, 1003).astype(np.uint8)
+    feature = random.integers(0, 3, 63).astype(np.uint8)
+    cut = random.integers(0, np.array(sizes)[feature] - 1).astype(np.uint8)
+    cut[[2, 9, 40]] = NO_SPLIT
+    lighter = random.integers(0, 2, 63).astype(np.uint8)
+    later = later_rows(np.ascontiguousarray(bins.T), sizes)
+    drawn = np.flatnonzero(draws)
+    for level in range(1, 7):
+        rows, parent = lighter_rows(later, draws, feature, cut, lighter, level)
+        node = descend(bins, drawn, feature, cut, level)
+        wanted = node % 2 == lighter[2 ** (level - 1) - 1 + node // 2]
+        assert rows.tolist() == drawn[wanted].tolist()
+        assert parent.tolist() == (node[wanted] // 2).tolist()
+
+
+def test_bootstrap_draws_follow_the_table_of_16_bit_numbers():
+    numbers = np.random.default_rng([42, 3, 8]).integers(0, 65_536, 50_001, np.uint16)
+    assert (bootstrap(42, 3, 8, 50_001) == DRAWS[numbers]).all()
+
+
+def test_inputs_with_few_bins_are_summed_together():
+    sizes = [11, 12, 32, 3, 2, 2, 30, 32, 32, 32]
+    tables = shared_tables(sizes, 160)
+    assert sorted(i for table in tables for i in table) == list(range(10))
+    assert len(tables) == 6
+    assert all(np.prod([sizes[i] for i in table]) <= 160 for table in tables)
+
+
+def test_sums_in_shared_tables_are_those_of_each_input(spark):
+    rows = spark.range(1000).selectExpr("double(id % 10) AS x", "double(id % 3) AS z", "double(id) AS y")
+    blocks = training_blocks(rows, ["x", "z"], "y", [np.arange(9) + 0.5, np.arange(2) + 0.5], 1.0)
+    nodes = np.zeros((3, 1, 1), np.uint8)
+    parts = level_sums(blocks, range(1), *nodes, 0, [10, 3], 1).collect()
+    counts, sums = np.zeros(13), np.zeros(13)
+    for part in blocks.collect():
+        y = np.frombuffer(part["labels"])
+        times = bootstrap(1, 0, part["block"], len(y)).astype(float)
+        for first, input_bins in ((0, y % 10), (10, y % 3)):
+            counts += np.bincount(first + input_bins.astype(int), times, 13)
+            sums += np.bincount(first + input_bins.astype(int), times * y, 13)
+    assert sum(np.frombuffer(p["counts"], np.int32) for p in parts).tolist() == counts.tolist()
+    assert sum(np.frombuffer(p["sums"]) for p in parts).tolist() == sums.tolist()
