@@ -13,6 +13,8 @@ from panelcast.operators import model as mdl
 from panelcast.operators.forest import (
     DRAWS,
     NO_SPLIT,
+    SPLITS,
+    best_splits,
     bootstrap,
     descend,
     fit_forest,
@@ -161,3 +163,18 @@ def test_sums_in_shared_tables_are_those_of_each_input(spark):
             sums += np.bincount(first + input_bins.astype(int), times * y, 13)
     assert sum(np.frombuffer(p["counts"], np.int32) for p in parts).tolist() == counts.tolist()
     assert sum(np.frombuffer(p["sums"]) for p in parts).tolist() == sums.tolist()
+
+
+def test_splits_are_chosen_in_few_tasks_whatever_the_shuffle_setting(spark):
+    rows = spark.range(1000).selectExpr("double(id % 10) AS x", "double(id % 10 > 3) AS y")
+    blocks = training_blocks(rows, ["x"], "y", [np.arange(9) + 0.5], 1.0)
+    nodes = np.zeros((3, 20, 1), np.uint8)
+    sums = level_sums(blocks, range(20), *nodes, 0, [10], 1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        splits = best_splits(sums, spark.createDataFrame([], SPLITS), [10], True, 3)
+        assert splits.rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [(r.tree, r["cut"]) for r in splits.orderBy("tree").collect()] == [(t, 3) for t in range(20)]
